@@ -34,7 +34,7 @@ def _col(c) -> Column:
 def parse_date(c) -> Column:
     """A date from ``YYYY-MM-DD``, ``YYYY/MM/DD`` or ``YYYYMMDD``; anything else is NULL."""
     s = F.trim(_col(c))
-    return F.coalesce(*[F.try_to_date(s, F.lit(fmt)) for fmt in DATE_FORMATS])
+    return F.coalesce(*[F.try_to_date(s, fmt) for fmt in DATE_FORMATS])
 
 
 def parse_timestamp(c) -> Column:

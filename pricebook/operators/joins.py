@@ -32,10 +32,16 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.001) -> DataFrame:
     per key is pre-aggregated on the map side, so a key holding a third of all rows costs no
     more than any other.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
+    counts = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_one", F.lit(1))
+    )
+    total = counts.agg(F.sum("_n").alias("_total")).withColumn("_one", F.lit(1))
     return (
-        counts.join(F.broadcast(total), F.col("_n") > F.col("_total") * F.lit(share))
+        counts.join(F.broadcast(total), "_one")
+        .where(F.col("_n") > F.col("_total") * F.lit(share))
         .select(key)
     )
 
