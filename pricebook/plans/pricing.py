@@ -78,9 +78,13 @@ class PricingInputs:
     def discounted(self) -> DataFrame:
         return factors.commutation(self.cohorts())
 
-    def factor_rows(self) -> DataFrame:
-        """All factor columns per cell-year, discounted ones still unrounded doubles."""
-        loaded = rates.expense_loading(self.discounted(), self.expenses)
+    def factor_rows(self, cohort_rows: DataFrame | None = None) -> DataFrame:
+        """All factor columns per cell-year, discounted ones still unrounded doubles.
+
+        ``cohort_rows`` resumes from a stored cohort stage instead of recomputing it.
+        """
+        projected = self.cohorts() if cohort_rows is None else cohort_rows
+        loaded = rates.expense_loading(factors.commutation(projected), self.expenses)
         return factors.annuity_factors(factors.benefit_factors(loaded))
 
     def factor_table(self) -> DataFrame:
