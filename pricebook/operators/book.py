@@ -119,27 +119,39 @@ def as_status_rows(clean: DataFrame) -> DataFrame:
     )
 
 
-def claim_clean(claims: DataFrame) -> DataFrame:
-    """Standardised claims with resent copies dropped and reversals kept.
+# Fields that identify one claim; resent copies agree on all of them.
+CLAIM_KEY = ("pol_no", "claim_date", "claim_item", "claim_mnt")
 
-    Rows equal in ``pol_no``, ``claim_date``, ``claim_item`` and ``claim_mnt`` after
-    standardisation are one claim; its other fields take a non-NULL value among the copies.
-    """
-    std = claims.select(
+
+def standardised_claims(claims: DataFrame) -> DataFrame:
+    """Claim rows with parsed date, normalised benefit type and typed amount (not deduplicated)."""
+    return claims.select(
         "pol_no",
         "user_id",
         "insur_code",
-        "buy_datetime",
         parse_date("claim_date").alias("claim_date"),
         clean_claim_item("claim_item").alias("claim_item"),
         F.col("claim_mnt").cast("decimal(35,6)").alias("claim_mnt"),
     )
-    return std.groupBy("pol_no", "claim_date", "claim_item", "claim_mnt").agg(
+
+
+def dedupe_claims(std: DataFrame) -> DataFrame:
+    """One row per claim key; other fields take a non-NULL value among the copies."""
+    return std.groupBy(*CLAIM_KEY).agg(
         non_null("user_id").alias("user_id"),
         non_null("insur_code").alias("insur_code"),
     ).select("pol_no", "user_id", "insur_code", "claim_date", "claim_item", "claim_mnt")
 
 
+def claim_clean(claims: DataFrame) -> DataFrame:
+    """Standardised claims with resent copies dropped and reversals kept.
+
+    Rows equal in ``pol_no``, ``claim_date``, ``claim_item`` and ``claim_mnt`` after
+    standardisation are one claim; its other fields take a non-NULL value among the copies.
+    """
+    return dedupe_claims(standardised_claims(claims))
+
+
 def surrender_clean(surrenders: DataFrame) -> DataFrame:
     """One row per surrendered policy with the holding period checked against its dates."""
     std = surrenders.select(

@@ -23,6 +23,18 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path a file stream watches for table ``name``: its folder, or a glob on its one file.
+
+    The glob form lets a single delivered file be read as a stream (a stream source needs
+    a folder or a pattern, not a bare file).
+    """
+    candidate = os.path.join(root, f"{name}.parquet")
+    if os.path.isfile(candidate):
+        return os.path.join(root, f"{name}[.]parquet")
+    return table_path(root, name)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table with its declared column order and types.
 

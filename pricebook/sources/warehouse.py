@@ -90,6 +90,8 @@ class Warehouse:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.save(p)
         self.register(db, name, fmt, bool(partition_by))
+        if not self.exists(db, name):
+            return df.limit(0)
         return self.read(db, name, fmt)
 
     def append(self, df: DataFrame, db: str, name: str, fmt: str = "parquet",
@@ -101,7 +103,9 @@ class Warehouse:
         self.register(db, name, fmt, bool(partition_by))
 
     def register(self, db: str, name: str, fmt: str, partitioned: bool = False) -> None:
-        """Make ``db.name`` queryable from SQL, pointing at its location."""
+        """Make ``db.name`` queryable from SQL, pointing at its location (once it has data)."""
+        if not self.exists(db, name):
+            return
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {db}.{name} USING {fmt} LOCATION '{self.path(db, name)}'"
@@ -115,6 +119,22 @@ class Warehouse:
         else:
             self.spark.sql(f"REFRESH TABLE {db}.{name}")
 
+    def write_epoch(self, df: DataFrame, db: str, name: str, epoch: int, fmt: str = "parquet") -> None:
+        """Write ``df`` as partition ``epoch`` of ``db.name``, replacing only that partition.
+
+        A retried micro-batch rewrites its own partition and leaves every other one alone.
+        """
+        self.write(
+            df.withColumn("epoch", F.lit(epoch).cast("bigint")), db, name, fmt=fmt,
+            partition_by=("epoch",), dynamic=True,
+        )
+
+    def read_latest(self, db: str, name: str, fmt: str = "parquet") -> DataFrame:
+        """The partition with the highest epoch of an epoch-snapshot table, without ``epoch``."""
+        df = self.read(db, name, fmt)
+        latest = df.agg(F.max("epoch").alias("epoch"))
+        return df.join(F.broadcast(latest), "epoch").drop("epoch")
+
     # -------------------------------------------------------------- reads
     def read(self, db: str, name: str, fmt: str = "orc") -> DataFrame:
         return self.spark.read.format(fmt).load(self.path(db, name))
