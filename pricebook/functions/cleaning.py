@@ -111,8 +111,12 @@ def completed_years(start, end) -> Column:
 
 
 def non_null(c) -> Column:
-    """Aggregate: a non-NULL value of ``c`` among a group's rows (NULL if none)."""
-    return F.first(_col(c), ignorenulls=True)
+    """Aggregate: a non-NULL value of ``c`` among a group's rows (NULL if none).
+
+    The smallest one is taken, so a rerun or a retried task always picks the same value and
+    merging groups in any order gives the same result.
+    """
+    return F.min(_col(c))
 
 
 def age_in_years(birth, at) -> Column:

@@ -54,12 +54,8 @@ def valid_bases(basis: DataFrame) -> DataFrame:
     return basis.where(_all_present(USED_PARAMETERS))
 
 
-def basis_validation(basis: DataFrame, mortality: DataFrame) -> DataFrame:
-    """One row per assumption set: ``valid`` and the first failing parameter as ``reason``.
-
-    A set is valid when every used parameter is present, ``interest_rate > -1``, ``sa > 0``
-    and the last covered age ``t_age - 1`` is an age of the mortality table.
-    """
+def _with_reason(basis: DataFrame, mortality: DataFrame) -> DataFrame:
+    """Every basis column plus ``reason``, the first used parameter that fails (NULL if none)."""
     ages = bounded_broadcast(
         mortality.select(F.col("age").cast("int").alias("_age")).distinct()
         .withColumn("_has_age", F.lit(True))
@@ -77,15 +73,26 @@ def basis_validation(basis: DataFrame, mortality: DataFrame) -> DataFrame:
     reason = F.lit(None).cast("string")
     for name, failed in reversed(failures):
         reason = F.when(failed, F.lit(name)).otherwise(reason)
-    return checked.select(
-        "basis_id", reason.isNull().alias("valid"), reason.alias("reason")
+    return checked.withColumn("reason", reason).drop("_age", "_has_age")
+
+
+def basis_validation(basis: DataFrame, mortality: DataFrame) -> DataFrame:
+    """One row per assumption set: ``valid`` and the first failing parameter as ``reason``.
+
+    A set is valid when every used parameter is present, ``interest_rate > -1``, ``sa > 0``
+    and the last covered age ``t_age - 1`` is an age of the mortality table.
+    """
+    return _with_reason(basis, mortality).select(
+        "basis_id", F.col("reason").isNull().alias("valid"), "reason"
     )
 
 
 def priceable_bases(basis: DataFrame, mortality: DataFrame) -> DataFrame:
-    """The assumption sets that pass :func:`basis_validation`, with all their columns."""
-    ok = basis_validation(basis, mortality).where("valid").select("basis_id")
-    return basis.join(ok, "basis_id", "left_semi")
+    """The assumption sets that pass :func:`basis_validation`, with all their columns.
+
+    A filter on the validated rows, not a join back to them, so no shuffle is planned.
+    """
+    return _with_reason(basis, mortality).where(F.col("reason").isNull()).drop("reason")
 
 
 def eligible_cells(bases: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
