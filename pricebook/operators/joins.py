@@ -66,3 +66,26 @@ def skew_safe_lookup(
     cold_facts = tagged.where(F.col("_hot").isNull()).drop("_hot")
     hot_dim = F.broadcast(dim.join(hot.select(key), key, "left_semi"))
     return hot_facts.join(hot_dim, key, how).unionByName(cold_facts.join(dim, key, how))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating NULL as a value, so a NULL group meets its own NULL group.
+
+    The output has one copy of each key column (taken from whichever side has the row).
+    """
+    keys = list(keys)
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = None
+    for c in keys:
+        term = left[c].eqNullSafe(r[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    joined = left.join(r, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return joined
+    merged = [F.coalesce(left[c], r[f"_r_{c}"]).alias(c) if how in ("full", "full_outer", "right")
+              else left[c].alias(c) for c in keys]
+    rest = [left[c] for c in left.columns if c not in keys] + [
+        r[c] for c in right.columns if c not in keys
+    ]
+    return joined.select(*merged, *rest)
