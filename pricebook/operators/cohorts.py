@@ -31,7 +31,9 @@ def _round12(x: Column) -> Column:
     return F.bround(x, 12).cast(D12)
 
 
-def project_cohorts(rated: DataFrame, per_cell: tuple[str, ...] = ()) -> DataFrame:
+def project_cohorts(
+    rated: DataFrame, per_cell: tuple[str, ...] = (), key: tuple[str, ...] = CELL_KEY
+) -> DataFrame:
     """Add ``lx``, ``lx_d``, ``dx_d`` and ``dx_ci`` to every cell-year.
 
     ``rated`` holds rows of the net-mortality stage (``qx``, ``qx_d``, ``qx_ci`` per
@@ -44,11 +46,12 @@ def project_cohorts(rated: DataFrame, per_cell: tuple[str, ...] = ()) -> DataFra
     ``round`` is half-even to 12 places. Input order and partitioning do not matter.
     ``per_cell`` names columns that are constant within a cell (basis parameters, ``bpp``);
     they travel once per cell instead of once per year, which keeps the folded rows narrow.
+    ``key`` names the columns that identify one cohort (by default the pricing cell).
     """
     per_cell = tuple(c for c in per_cell if c in rated.columns)
     carry = ["policy_year"] + [
         c for c in rated.columns
-        if c not in CELL_KEY and c != "policy_year" and c not in per_cell
+        if c not in key and c != "policy_year" and c not in per_cell
     ]
     in_fields = {f.name: f.dataType for f in rated.schema.fields}
     out_type = T.StructType(
@@ -85,11 +88,11 @@ def project_cohorts(rated: DataFrame, per_cell: tuple[str, ...] = ()) -> DataFra
             F.concat(acc["out"], F.array(row)).alias("out"),
         )
 
-    gathered = rated.groupBy(*CELL_KEY).agg(
+    gathered = rated.groupBy(*key).agg(
         *[F.first(c).alias(c) for c in per_cell],
         F.sort_array(F.collect_list(F.struct(*carry))).alias("_years"),
     )
     folded = gathered.select(
-        *CELL_KEY, *per_cell, F.aggregate("_years", init, step)["out"].alias("_out")
+        *key, *per_cell, F.aggregate("_years", init, step)["out"].alias("_out")
     )
-    return folded.select(*CELL_KEY, *per_cell, F.inline("_out"))
+    return folded.select(*key, *per_cell, F.inline("_out"))

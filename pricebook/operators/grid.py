@@ -121,15 +121,19 @@ def eligible_cells(bases: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return cells.select("basis_id", "age_buy", "sex", "ppp", "bpp", "t_age", *carry)
 
 
-def spread_cells(cells: DataFrame, partitions: int | None = None) -> DataFrame:
+def spread_cells(
+    cells: DataFrame, partitions: int | None = None, bases: DataFrame | None = None
+) -> DataFrame:
     """Hash-partition cells on the cell key, sized for the rows they expand to.
 
     The count is explicit: adaptive execution would otherwise merge the small cell table
-    into one partition before each cell grows into up to 88 policy years.
+    into one partition before each cell grows into up to 88 policy years. Without one, it is
+    sized from the number of assumption sets in ``bases`` (a plain row count of the input,
+    an upper bound on the valid sets), or from the cells themselves.
     """
     if partitions is None:
         spark = cells.sparkSession
-        n_cells = cells.count()
+        n_cells = bases.count() * CELLS_PER_BASIS if bases is not None else cells.count()
         partitions = partitions_for_rows(spark, n_cells * YEARS_PER_CELL_ESTIMATE)
     return cells.repartition(partitions, *CELL_KEY)
 

@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 # Largest side, in rows, that is ever shipped whole to every task.
 MAX_BROADCAST_ROWS = 200_000
+# A side whose estimated size (from file sizes, before any filter) is below this is small
+# enough to broadcast without counting it.
+SMALL_BYTES = 1 << 20
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df``; for a file scan, the size of the files it reads."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
@@ -17,10 +26,11 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking its size.
 
-    A side larger than ``max_rows`` is returned unmarked, so Spark plans a shuffle join for it
-    instead of shipping an unbounded table to every executor.
+    A side whose files are tiny is marked at once; otherwise its rows are counted (at most
+    ``max_rows + 1`` of them). A side larger than ``max_rows`` is returned unmarked, so Spark
+    plans a shuffle join for it instead of shipping an unbounded table to every executor.
     """
-    if has_at_most(df, max_rows):
+    if estimated_bytes(df) <= SMALL_BYTES or has_at_most(df, max_rows):
         return F.broadcast(df)
     return df
 

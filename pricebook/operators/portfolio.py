@@ -70,14 +70,14 @@ def policy_premiums(policies: DataFrame, clients: DataFrame, premiums: DataFrame
     premium is scaled from that basis's sum assured to the policy's 10,000. Unpriceable
     policies get a NULL premium.
     """
-    cells = bounded_broadcast(
+    # One row per (age_buy, sex, ppp): at most the pricing grid's cells, whatever the input.
+    cells = F.broadcast(
         premiums.select(
             F.col("age_buy").cast("bigint").alias("age_buy"),
             F.col("sex"),
             F.col("ppp").cast("int").alias("ppp"),
             (F.col("prem") * F.lit(10000.0) / F.col("sa").cast("double")).alias("annual_prem"),
-        ),
-        10_000,
+        ).dropDuplicates(["age_buy", "sex", "ppp"])
     )
     with_sex = with_client(policies, clients, "sex")
     return with_sex.join(cells, ["age_buy", "sex", "ppp"], "left")

@@ -14,10 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.operators import cohorts, factors, grid, premium, rates
+from pricebook.operators import cohorts, factors, grid, joins, premium, rates
 from pricebook.schemas import CELL_KEY, PREM_SRC
 from pricebook.sources.tables import Tables
 
+# What a cohort's rates and projected lives depend on.
+COHORT_KEY = ("t_age", "mortratio_prem_0", "age_buy", "sex")
+
 # Basis columns carried onto every cell; pricing reads nothing else from the basis.
 BASIS_COLUMNS = (
     "interest_rate",
@@ -62,18 +65,46 @@ class PricingInputs:
         return cells
 
     def years(self) -> DataFrame:
-        return grid.policy_years(grid.spread_cells(self.cells(), self.partitions))
+        return grid.policy_years(grid.spread_cells(self.cells(), self.partitions, bases=self.basis))
+
+    def cohort_years(self) -> DataFrame:
+        """Rates and projected lives per distinct cohort and policy year.
+
+        A cohort's rates and lives depend only on ``COHORT_KEY`` (cover end, mortality
+        multiplier, issue age and sex), not on the payment term or the interest rate, so each
+        distinct cohort is projected once however many cells and assumption sets share it.
+        """
+        distinct = self.cells().select(*COHORT_KEY).distinct()
+        years = distinct.withColumn(
+            "policy_year",
+            F.explode(F.sequence(F.lit(1).cast("smallint"), (F.col("t_age") - F.col("age_buy")).cast("smallint"))),
+        ).where(F.col("t_age") - F.col("age_buy") >= 1)
+        years = years.select(
+            *COHORT_KEY,
+            F.col("policy_year").cast("smallint").alias("policy_year"),
+            (F.col("age_buy") + F.col("policy_year") - 1).cast("smallint").alias("age"),
+            F.lit(1).cast("smallint").alias("bpp_"),
+        )
+        net = rates.net_mortality(rates.rate_lookup(years, self.mortality, self.morbidity))
+        return cohorts.project_cohorts(net.drop("age", "bpp_"), key=COHORT_KEY)
+
+    def cohort_rows(self) -> DataFrame:
+        """Cell-years with their cohort's rates and lives attached.
+
+        The cohort table is broadcast after a size check, so the cell-years keep their
+        hash partitioning on the cell key and move no further.
+        """
+        values = joins.bounded_broadcast(self.cohort_years())
+        return self.years().join(values, [*COHORT_KEY, "policy_year"])
 
     def rated(self) -> DataFrame:
-        return rates.rate_lookup(self.years(), self.mortality, self.morbidity)
+        return self.cohort_rows().drop("qx_d", "flag_negative", *cohorts.COHORT_COLUMNS)
 
     def net(self) -> DataFrame:
-        return rates.net_mortality(self.rated())
+        return self.cohort_rows().drop(*cohorts.COHORT_COLUMNS)
 
     def cohorts(self) -> DataFrame:
-        return cohorts.project_cohorts(
-            self.net().drop("flag_negative"), per_cell=("bpp", "t_age") + BASIS_COLUMNS
-        )
+        return self.cohort_rows().drop("flag_negative")
 
     def discounted(self) -> DataFrame:
         return factors.commutation(self.cohorts())
