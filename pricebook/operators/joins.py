@@ -62,20 +62,31 @@ def skew_safe_lookup(
     key: str,
     how: str = "left",
     share: float = 0.001,
+    spread: int = 64,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` (one row per ``key``) without sending a hot key to one task.
 
-    Keys that hold more than ``share`` of the fact rows (at most ``1 / share`` of them) take
-    their dimension rows by broadcast, so their facts are joined where they already sit; all
-    other keys use an ordinary shuffle join. The union is the same as ``facts.join(dim, key,
-    how)`` for ``how`` in ``left`` and ``inner``.
+    Keys holding more than ``share`` of the fact rows (at most ``1 / share`` of them) are
+    salted: their facts spread over ``spread`` salt values by a hash of the whole row, and
+    only their dimension rows are copied once per salt. All other keys keep salt 0. One shuffle
+    join on (key, salt) then gives the same rows as ``facts.join(dim, key, how)`` for ``how``
+    in ``left`` and ``inner``; the copies add at most ``spread / share`` dimension rows.
     """
     hot = F.broadcast(hot_keys(facts, key, share).withColumn("_hot", F.lit(True)))
-    tagged = facts.join(hot, key, "left")
-    hot_facts = tagged.where(F.col("_hot")).drop("_hot")
-    cold_facts = tagged.where(F.col("_hot").isNull()).drop("_hot")
-    hot_dim = F.broadcast(dim.join(hot.select(key), key, "left_semi"))
-    return hot_facts.join(hot_dim, key, how).unionByName(cold_facts.join(dim, key, how))
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    salted_facts = (
+        facts.join(hot, key, "left")
+        .withColumn(
+            "_salt",
+            F.when(F.col("_hot"), F.pmod(row_hash, F.lit(spread))).otherwise(F.lit(0)).cast("int"),
+        )
+        .drop("_hot")
+    )
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.join(hot, key, "left").select(
+        *[F.col(c) for c in dim.columns], F.explode(salts).alias("_salt")
+    )
+    return salted_facts.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:

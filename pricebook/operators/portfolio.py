@@ -63,12 +63,15 @@ def with_client(policies: DataFrame, clients: DataFrame, *columns: str) -> DataF
     return skew_safe_lookup(policies, dim, "user_id", how="left")
 
 
-def policy_premiums(policies: DataFrame, clients: DataFrame, premiums: DataFrame) -> DataFrame:
+def policy_premiums(
+    policies: DataFrame, clients: DataFrame, premiums: DataFrame, client_columns: tuple[str, ...] = ()
+) -> DataFrame:
     """Every policy with the sex of its user and the annual premium of its pricing cell.
 
     ``premiums`` holds one basis's cells (``age_buy, sex, ppp, prem, sa``); the annual
     premium is scaled from that basis's sum assured to the policy's 10,000. Unpriceable
-    policies get a NULL premium.
+    policies get a NULL premium. ``client_columns`` names more client columns to attach in
+    the same lookup.
     """
     # One row per (age_buy, sex, ppp): at most the pricing grid's cells, whatever the input.
     cells = F.broadcast(
@@ -79,15 +82,17 @@ def policy_premiums(policies: DataFrame, clients: DataFrame, premiums: DataFrame
             (F.col("prem") * F.lit(10000.0) / F.col("sa").cast("double")).alias("annual_prem"),
         ).dropDuplicates(["age_buy", "sex", "ppp"])
     )
-    with_sex = with_client(policies, clients, "sex")
+    with_sex = with_client(policies, clients, "sex", *client_columns)
     return with_sex.join(cells, ["age_buy", "sex", "ppp"], "left")
 
 
-def new_business_by_province_year(priced: DataFrame, clients: DataFrame) -> DataFrame:
-    """Policies sold and their annual premium by customer province and sale year."""
-    with_prov = with_client(priced.drop("sex"), clients, "province")
+def new_business_by_province_year(priced: DataFrame) -> DataFrame:
+    """Policies sold and their annual premium by customer province and sale year.
+
+    ``priced`` is :func:`policy_premiums` with the client's ``province`` attached.
+    """
     return (
-        with_prov.where(F.col("buy_ts").isNotNull())
+        priced.where(F.col("buy_ts").isNotNull())
         .groupBy("province", F.year("buy_ts").alias("sale_year"))
         .agg(
             F.count(F.lit(1)).alias("policies"),

@@ -92,9 +92,11 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.001) -> DataFrame:
     least ``share / 2`` of the rows. Only the bounded summaries are shuffled.
     """
     capacity = int(round(2 / share))
+    # The summaries (at most capacity + 1 rows per task) are materialised once, so the scan
+    # and the per-task counting are not repeated for the totals and the per-key sums.
     summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
         _partition_summary(capacity), _SUMMARY
-    )
+    ).checkpoint(eager=True)
     totals = summaries.where("is_total").agg(
         F.sum("rows").alias("_rows"), F.sum("floor").alias("_floors")
     ).withColumn("_one", F.lit(1))

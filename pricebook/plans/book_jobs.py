@@ -85,30 +85,28 @@ def _reference_premiums(spark: SparkSession, root: str) -> DataFrame:
     return solve(one.present_values(), keep=("sa",))
 
 
-def _priced_book(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def _priced_book(spark: SparkSession, root: str, *client_columns: str) -> DataFrame:
     t = _t(spark, root)
     clients = book.client_clean(t.policy_client)
-    priced = portfolio.policy_premiums(
-        book.policy_clean(t.policy_benefit), clients, _reference_premiums(spark, root)
+    return portfolio.policy_premiums(
+        book.policy_clean(t.policy_benefit), clients, _reference_premiums(spark, root), client_columns
     )
-    return priced, clients
 
 
 def policy_premium_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Every policy with the reference basis's annual premium for its cell (NULL if none)."""
-    priced, _ = _priced_book(spark, root)
+    priced = _priced_book(spark, root)
     return priced.select("pol_no", "user_id", "age_buy", "sex", "ppp", "annual_prem")
 
 
 def new_business_by_province_year(spark: SparkSession, root: str) -> DataFrame:
     """Policies sold and annual premium by province and sale year."""
-    priced, clients = _priced_book(spark, root)
-    return portfolio.new_business_by_province_year(priced, clients)
+    return portfolio.new_business_by_province_year(_priced_book(spark, root, "province"))
 
 
 def loss_ratio_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Claims paid against premiums earned, per product and calendar year."""
-    priced, _ = _priced_book(spark, root)
+    priced = _priced_book(spark, root)
     claims = book.claim_clean(_t(spark, root).claim_info)
     return experience.loss_ratio_by_product(priced, claims)
 
