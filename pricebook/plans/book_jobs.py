@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.operators import book, experience, portfolio, sketches
-from pricebook.operators.audit import REFERENCE_BASIS
+from pricebook.operators.audit import STANDARD_BASIS
 from pricebook.plans.pricing import PricingInputs
 from pricebook.sources.tables import Tables
 from pricebook.sources.warehouse import Warehouse
@@ -76,10 +76,10 @@ def unpriceable_policies(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ premium book
-def _reference_premiums(spark: SparkSession, root: str) -> DataFrame:
-    """Level premiums of the reference basis only (274 cells), with its sum assured."""
+def _standard_premiums(spark: SparkSession, root: str) -> DataFrame:
+    """Level premiums of the standard basis only (274 cells), with its sum assured."""
     inp = PricingInputs.from_folder(spark, root)
-    one = inp.with_basis(inp.basis.where(F.col("basis_id") == REFERENCE_BASIS))
+    one = inp.with_basis(inp.basis.where(F.col("basis_id") == STANDARD_BASIS))
     from pricebook.operators.premium import level_premium as solve
 
     return solve(one.present_values(), keep=("sa",))
@@ -89,12 +89,12 @@ def _priced_book(spark: SparkSession, root: str, *client_columns: str) -> DataFr
     t = _t(spark, root)
     clients = book.client_clean(t.policy_client)
     return portfolio.policy_premiums(
-        book.policy_clean(t.policy_benefit), clients, _reference_premiums(spark, root), client_columns
+        book.policy_clean(t.policy_benefit), clients, _standard_premiums(spark, root), client_columns
     )
 
 
 def policy_premium_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """Every policy with the reference basis's annual premium for its cell (NULL if none)."""
+    """Every policy with the standard basis's annual premium for its cell (NULL if none)."""
     priced = _priced_book(spark, root)
     return priced.select("pol_no", "user_id", "age_buy", "sex", "ppp", "annual_prem")
 
@@ -162,7 +162,7 @@ def top_claim_clients(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expected_benefit_outgo(spark: SparkSession, root: str) -> DataFrame:
-    """Expected next-year benefit payments of the in-force book under the reference basis."""
+    """Expected next-year benefit payments of the in-force book under the standard basis."""
     t = _t(spark, root)
     return experience.expected_benefit_outgo(
         book.policy_clean(t.policy_benefit),

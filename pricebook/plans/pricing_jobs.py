@@ -199,7 +199,7 @@ def premium_shape_check(spark: SparkSession, root: str) -> DataFrame:
     return audit.premium_shape_check(_inputs(spark, root).level_premium())
 
 
-def premium_vs_reference_basis(spark: SparkSession, root: str) -> DataFrame:
-    """Every basis's premiums relative to the reference basis 0."""
+def premium_vs_standard_basis(spark: SparkSession, root: str) -> DataFrame:
+    """Every basis's premiums relative to the standard basis 0."""
     pv = _inputs(spark, root).present_values()
-    return audit.premium_vs_reference(premium.level_premium(pv, keep=("sa",)))
+    return audit.premium_vs_standard(premium.level_premium(pv, keep=("sa",)))

@@ -20,7 +20,7 @@ def _inputs(spark: SparkSession, root: str) -> PricingInputs:
 
 
 def shocked_basis_pricing(spark: SparkSession, root: str) -> DataFrame:
-    """Premiums of five shocked copies of the reference basis and their change from base."""
+    """Premiums of five shocked copies of the standard basis and their change from base."""
     return valuation.shocked_basis_pricing(_inputs(spark, root))
 
 
@@ -35,7 +35,7 @@ def cash_value_premium(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cash_value_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Cash-value premiums of the reference basis against the quoted figures."""
+    """Cash-value premiums of the standard basis against the quoted figures."""
     t = Tables(spark, root)
     return valuation.cash_value_reconciliation(
         valuation.cash_value_premium(_inputs(spark, root)), t.prem_cv_real

@@ -1,6 +1,6 @@
 """Declared schemas of the raw inputs and the warehouse result tables.
 
-Column names, order and types are the data contract: raw tables keep the types they are
+Column names, order and types are fixed: raw tables keep the types they are
 delivered with (dates stay strings, ``ppp`` is a string in ``policy_benefit`` and ``bpp`` a
 string in ``prem_std_real``), and warehouse inserts are positional, so order matters.
 """

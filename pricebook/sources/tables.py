@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table with its declared column order and types.
 
     Columns are selected by name and cast to the declared type, so a file written with a
-    wider type or in another column order still yields the contract schema.
+    wider type or in another column order still yields the declared schema.
     """
     df = spark.read.parquet(table_path(root, name))
     schema = RAW_SCHEMAS.get(name)
