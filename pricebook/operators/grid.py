@@ -42,18 +42,6 @@ CELLS_PER_BASIS = sum(
 YEARS_PER_CELL_ESTIMATE = 71
 
 
-def _all_present(columns) -> Column:
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
-def valid_bases(basis: DataFrame) -> DataFrame:
-    """Assumption sets with every parameter pricing uses present."""
-    return basis.where(_all_present(USED_PARAMETERS))
-
-
 def _with_reason(basis: DataFrame, mortality: DataFrame) -> DataFrame:
     """Every basis column plus ``reason``, the first used parameter that fails (NULL if none)."""
     ages = bounded_broadcast(

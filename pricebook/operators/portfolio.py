@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricebook.functions.cleaning import age_in_years, completed_years
 from pricebook.operators.book import IN_FORCE, LAPSED
 from pricebook.operators.grid import MAX_PAYMENT_END_AGE, MIN_ISSUE_AGE, PAYMENT_TERMS
-from pricebook.operators.joins import bounded_broadcast, join_null_safe, skew_safe_lookup
+from pricebook.operators.joins import join_null_safe, skew_safe_lookup
 
 # Calendar years reported by the in-force census, and the end of claim observation.
 FIRST_SALES_YEAR = 2012

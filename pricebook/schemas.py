@@ -156,7 +156,6 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
 
 # Key of one pricing cell; every per-cell stage is partitioned on it.
 CELL_KEY: tuple[str, ...] = ("basis_id", "age_buy", "sex", "ppp")
-CELL_YEAR_KEY: tuple[str, ...] = CELL_KEY + ("policy_year",)
 
 
 def with_basis(schema: T.StructType) -> T.StructType:

@@ -48,14 +48,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        return max(1, int(value))
-    except ValueError:
-        return spark.sparkContext.defaultParallelism
-
-
 def partitions_for_rows(spark: SparkSession, rows: int) -> int:
     """Partition count that keeps about ``TARGET_ROWS_PER_PARTITION`` rows per task."""
     floor = max(spark.sparkContext.defaultParallelism, 1)

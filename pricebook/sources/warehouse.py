@@ -155,9 +155,3 @@ def drop_basis_if_single(df: DataFrame) -> DataFrame:
     """
     n = df.select("basis_id").distinct().limit(2).count()
     return df.drop("basis_id") if n <= 1 else df
-
-
-def count_rows(df: DataFrame, label_col: str, label: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(label).alias(label_col), "rows"
-    )
