@@ -15,24 +15,33 @@ from pyspark.sql import functions as F
 from pricebook.schemas import RAW_SCHEMAS
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``: ``name.parquet`` if present, else ``name``."""
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Location of table ``name`` under ``root``: ``name.parquet`` if present, else ``name``.
+
+    Checked through Hadoop's file system API, so local, HDFS and object-store roots work alike.
+    """
     candidate = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return os.path.join(root, name)
+    fs, path = _file_system(spark, candidate)
+    return candidate if fs.exists(path) else os.path.join(root, name)
 
 
-def stream_path(root: str, name: str) -> str:
+def stream_path(spark: SparkSession, root: str, name: str) -> str:
     """Path a file stream watches for table ``name``: its folder, or a glob on its one file.
 
     The glob form lets a single delivered file be read as a stream (a stream source needs
     a folder or a pattern, not a bare file).
     """
     candidate = os.path.join(root, f"{name}.parquet")
-    if os.path.isfile(candidate):
+    fs, path = _file_system(spark, candidate)
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
         return os.path.join(root, f"{name}[.]parquet")
-    return table_path(root, name)
+    return table_path(spark, root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,7 +50,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     Columns are selected by name and cast to the declared type, so a file written with a
     wider type or in another column order still yields the declared schema.
     """
-    df = spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(spark, root, name))
     schema = RAW_SCHEMAS.get(name)
     if schema is None:
         return df

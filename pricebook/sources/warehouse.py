@@ -56,14 +56,19 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
 
     def exists(self, db: str, name: str) -> bool:
-        p = self.path(db, name)
-        if "://" in p:
-            try:
-                self.spark.read.load(p, format="orc")
-                return True
-            except Exception:
-                return False
-        return os.path.isdir(p) and any(not f.startswith(("_", ".")) for f in os.listdir(p))
+        """True when the table's folder holds at least one data file or partition folder.
+
+        Uses Hadoop's file system API, so it works for local, HDFS and object-store paths.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(self.path(db, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            return False
+        return any(
+            not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(path)
+        )
 
     # ------------------------------------------------------------- writes
     def write(
