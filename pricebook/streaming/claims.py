@@ -37,39 +37,40 @@ def daily_totals(claims: DataFrame) -> DataFrame:
     )
 
 
-def _in_months(df: DataFrame, months: list) -> DataFrame:
-    """Rows of the stored claims in the given claim months (NULL month included if listed)."""
-    known = [m for m in months if m is not None]
-    cond = F.col("claim_month").isin(known) if known else F.lit(False)
-    if any(m is None for m in months):
-        cond = cond | F.col("claim_month").isNull()
+def _in_years(df: DataFrame, years: list) -> DataFrame:
+    """Rows of the stored claims in the given claim years (NULL year included if listed)."""
+    known = [y for y in years if y is not None]
+    cond = F.col("claim_year").isin(known) if known else F.lit(False)
+    if any(y is None for y in years):
+        cond = cond | F.col("claim_year").isNull()
     return df.where(cond)
 
 
 def claim_batch_handler(state: StreamState):
     """The ``foreachBatch`` step: store new claims, then upsert the totals of their days.
 
-    Stored claims are partitioned by claim month and micro-batch id. A micro-batch reads only
-    the months it touches (a list bounded by the calendar), so its cost follows its own size
-    and the history of those months, not the whole stream so far.
+    Stored claims are partitioned by claim year and micro-batch id. A micro-batch reads only
+    the years it touches (a list bounded by the calendar; claims arrive in report order, so
+    a micro-batch spans few years), so its cost follows its own size and the history of those
+    years, not the whole stream so far.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
         wh, db = state.tables, state.db
         fresh = book.dedupe_claims(book.standardised_claims(batch)).withColumn(
-            "claim_month", F.trunc("claim_date", "month")
+            "claim_year", F.year("claim_date")
         )
-        months = [r.claim_month for r in fresh.select("claim_month").distinct().collect()]
+        years = [r.claim_year for r in fresh.select("claim_year").distinct().collect()]
         if state.has("claims"):
-            seen = _in_months(state.read("claims"), months).where(F.col("epoch") != F.lit(epoch))
+            seen = _in_years(state.read("claims"), years).where(F.col("epoch") != F.lit(epoch))
             fresh = _null_safe(fresh, seen, book.CLAIM_KEY, "left_anti")
         fresh = wh.materialize(fresh)
         wh.write(
             fresh.withColumn("epoch", F.lit(epoch).cast("bigint")), db, "claims", fmt="parquet",
-            partition_by=("claim_month", "epoch"), dynamic=True,
+            partition_by=("claim_year", "epoch"), dynamic=True,
         )
         touched = fresh.select(*DAY_KEY).distinct()
-        stored = _in_months(state.read("claims"), months).drop("epoch", "claim_month")
+        stored = _in_years(state.read("claims"), years).drop("epoch", "claim_year")
         recomputed = daily_totals(_null_safe(stored, touched, DAY_KEY, "left_semi"))
         if state.has("totals"):
             previous = wh.read_latest(db, "totals", fmt="parquet")
