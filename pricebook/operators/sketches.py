@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricebook.session import checkpointed
+
 # Relative standard deviation of the distinct-count sketch (about 1%, well inside 5%).
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY (0.01% of the group).
@@ -94,9 +96,11 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.001) -> DataFrame:
     capacity = int(round(2 / share))
     # The summaries (at most capacity + 1 rows per task) are materialised once, so the scan
     # and the per-task counting are not repeated for the totals and the per-key sums.
-    summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
-        _partition_summary(capacity), _SUMMARY
-    ).checkpoint(eager=True)
+    summaries = checkpointed(
+        df.select(F.col(key).cast("string").alias("key")).mapInPandas(
+            _partition_summary(capacity), _SUMMARY
+        )
+    )
     totals = summaries.where("is_total").agg(
         F.sum("rows").alias("_rows"), F.sum("floor").alias("_floors")
     ).withColumn("_one", F.lit(1))

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricebook import session
 from pricebook.operators import cohorts, factors, grid, joins, premium, rates
 from pricebook.schemas import CELL_KEY, PREM_SRC
 from pricebook.sources.tables import Tables
@@ -91,10 +92,12 @@ class PricingInputs:
     def cohort_rows(self) -> DataFrame:
         """Cell-years with their cohort's rates and lives attached.
 
-        The cohort table is broadcast after a size check, so the cell-years keep their
-        hash partitioning on the cell key and move no further.
+        The cohort table is computed once and stored as a reliable checkpoint (it is small:
+        one row per distinct cohort and year), then broadcast after a size check on the
+        stored rows, so the cell-years keep their hash partitioning on the cell key and move
+        no further. A lost executor re-reads the checkpoint instead of refolding.
         """
-        values = joins.bounded_broadcast(self.cohort_years())
+        values = joins.bounded_broadcast(session.checkpointed(self.cohort_years()))
         return self.years().join(values, [*COHORT_KEY, "policy_year"])
 
     def rated(self) -> DataFrame:

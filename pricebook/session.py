@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Rows one task should hold after the policy-year expansion; sizes the cell repartition.
 TARGET_ROWS_PER_PARTITION = 1_000_000
@@ -52,3 +52,17 @@ def partitions_for_rows(spark: SparkSession, rows: int) -> int:
     """Partition count that keeps about ``TARGET_ROWS_PER_PARTITION`` rows per task."""
     floor = max(spark.sparkContext.defaultParallelism, 1)
     return max(floor, math.ceil(rows / TARGET_ROWS_PER_PARTITION))
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` stored as a reliable checkpoint in the session's checkpoint folder.
+
+    ``df`` is persisted while the checkpoint is written, so it is computed once, not once
+    for the action and again for the checkpoint files; the returned DataFrame reads the files.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    held = df.persist()
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()

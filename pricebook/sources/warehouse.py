@@ -146,10 +146,9 @@ class Warehouse:
 
     def materialize(self, df: DataFrame) -> DataFrame:
         """Cut ``df``'s lineage with a reliable checkpoint, before its source is overwritten."""
-        from pricebook.session import ensure_checkpoint_dir
+        from pricebook.session import checkpointed
 
-        ensure_checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        return checkpointed(df)
 
 
 def drop_basis_if_single(df: DataFrame) -> DataFrame:
