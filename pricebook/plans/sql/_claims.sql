@@ -10,6 +10,7 @@ std_claims AS (
   FROM claim_info
 ),
 clean_claims AS (
-  SELECT pol_no, claim_date, claim_item, claim_mnt FROM std_claims
+  SELECT pol_no, min(user_id) AS user_id, min(insur_code) AS insur_code, claim_date, claim_item, claim_mnt
+  FROM std_claims
   GROUP BY pol_no, claim_date, claim_item, claim_mnt
 )
