@@ -1,46 +1,47 @@
 """Ingest policy rows as a stream into the cleaned policy table, exactly once across restarts.
 
-Each micro-batch is merged into the latest snapshot by ``pol_no`` with the same rule as a
-batch merge (lapse is final, NULL never overwrites a value) and written as a new snapshot
-partition. The merge is idempotent, and a retried micro-batch replaces its own snapshot, so
-stopping and restarting at any point ends at the cleaned table of all rows.
+Each micro-batch collapses its own rows by ``pol_no`` with the batch merge rule (lapse is
+final, a NULL never overwrites a value) and stores them as its own partition, so the work
+per micro-batch follows the micro-batch, not the table, and a retried micro-batch replaces
+only its own partition. Because the merge rule is associative and idempotent, merging the
+stored micro-batch rows in any grouping gives the cleaned table of all rows; it is
+materialised once the stream is drained.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricebook.plans.warehouse_jobs import merge_policy_rows
+from pricebook.operators import book
 from pricebook.sources.warehouse import Warehouse
 from pricebook.streaming.common import StreamState, drain, read_stream
 
+OUTPUT_COLUMNS = ("pol_no", "status", "elapse_date", "ppp", "user_id")
+
 
 def policy_batch_handler(state: StreamState):
-    """The ``foreachBatch`` step: merge the batch into the previous snapshot."""
+    """The ``foreachBatch`` step: collapse the micro-batch by ``pol_no`` into its partition."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        wh, db = state.tables, state.db
-        previous = None
-        if state.has("policies"):
-            snapshots = state.read("policies")
-            older = snapshots.where(snapshots.epoch < epoch)
-            if older.limit(1).count():
-                latest = older.agg({"epoch": "max"}).collect()[0][0]
-                previous = older.where(older.epoch == latest).drop("epoch")
-        merged = wh.materialize(merge_policy_rows(previous, batch))
-        wh.write_epoch(merged, db, "policies", epoch)
+        collapsed = book.policy_clean(batch)
+        state.tables.write_epoch(collapsed, state.db, "policy_batches", epoch)
 
     return handle
 
 
+def merged_policies(state: StreamState) -> DataFrame:
+    """The cleaned table: every stored micro-batch merged by ``pol_no``."""
+    batches = state.read("policy_batches").drop("epoch")
+    return book.collapse_policies(book.as_status_rows(batches))
+
+
 def policy_stream_ingest(
     spark: SparkSession, root: str, warehouse: Warehouse | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Drain the policy stream of ``root`` into the cleaned table and return it."""
+    """Drain the policy stream of ``root``, store the cleaned table and return it."""
     state = StreamState(warehouse or Warehouse(spark), "policy_ingest", root)
     drain(read_stream(spark, root, "policy_benefit", files_per_batch), policy_batch_handler(state), state.checkpoint)
-    if not state.has("policies"):
+    if not state.has("policy_batches"):
         return spark.createDataFrame([], "pol_no string, status string, elapse_date date, ppp int, user_id string")
-    return state.tables.read_latest(state.db, "policies").select(
-        "pol_no", "status", "elapse_date", "ppp", "user_id"
-    )
+    stored = state.tables.write(merged_policies(state), state.db, "policies", fmt="parquet")
+    return stored.select(*OUTPUT_COLUMNS)
