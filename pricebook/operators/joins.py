@@ -93,20 +93,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner")
     """Join on ``keys`` treating NULL as a value, so a NULL group meets its own NULL group.
 
     The output has one copy of each key column (taken from whichever side has the row).
+    Every right-hand column is renamed before the join, so a right side derived from the left
+    one joins without ambiguity.
     """
     keys = list(keys)
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in keys],
-                     *[c for c in right.columns if c not in keys])
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in right.columns])
     cond = None
     for c in keys:
-        term = left[c].eqNullSafe(r[f"_r_{c}"])
+        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
         cond = term if cond is None else cond & term
     joined = left.join(r, cond, how)
     if how in ("left_semi", "left_anti"):
         return joined
-    merged = [F.coalesce(left[c], r[f"_r_{c}"]).alias(c) if how in ("full", "full_outer", "right")
-              else left[c].alias(c) for c in keys]
-    rest = [left[c] for c in left.columns if c not in keys] + [
-        r[c] for c in right.columns if c not in keys
+    outer_right = how in ("full", "full_outer", "outer", "right", "right_outer")
+    merged = [
+        (F.coalesce(F.col(c), F.col(f"_r_{c}")) if outer_right else F.col(c)).alias(c) for c in keys
+    ]
+    rest = [F.col(c) for c in left.columns if c not in keys] + [
+        F.col(f"_r_{c}").alias(c) for c in right.columns if c not in keys
     ]
     return joined.select(*merged, *rest)
