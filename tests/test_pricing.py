@@ -108,3 +108,10 @@ def test_invalid_bases_are_not_priced(spark, odd):
     priced = {r.basis_id for r in inputs.cells().select("basis_id").distinct().collect()}
     assert not (invalid & priced)
     assert v.count() == inputs.basis.count()
+
+
+def test_unknown_cell_traces_nothing_and_cells_are_unique(spark, medium):
+    assert pricing_jobs.cell_trace(spark, medium, basis_id=0, age_buy=61, sex="M", ppp=10).count() == 0
+    assert pricing_jobs.cell_trace(spark, medium, basis_id=10**9).count() == 0
+    cells = pricing_jobs.eligible_cells(spark, medium)
+    assert cells.count() == cells.select("basis_id", "age_buy", "sex", "ppp").distinct().count()
