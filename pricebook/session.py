@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Rows one task should hold after the policy-year expansion; sizes the cell repartition.
 TARGET_ROWS_PER_PARTITION = 1_000_000
+# Folder that holds this package, for the Python workers of a local session.
+LIBRARY_FOLDER = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
@@ -26,6 +29,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, **conf: s
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.executorEnv.PYTHONPATH", LIBRARY_FOLDER)
     )
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -36,13 +40,19 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, **conf: s
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder the session names; a fresh local one only where none is set."""
+    """The checkpoint folder the session names; a fresh local one only where none is set.
+
+    A session on a cluster must name one in ``spark.checkpoint.dir``: executors cannot read a
+    folder on the driver's machine.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="pricebook-checkpoint-")
     sc.setCheckpointDir(folder)
     return folder
