@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm import merge_replay, packing, quality_rules, sharding, token_files
+from pricebook.llm import class_language_model, merge_replay, packing, quality_rules, sharding
+from pricebook.llm import personal_data as personal_data_spans
+from pricebook.llm import token_files, toxicity, vector_search
 from pricebook.llm.storage import Scratch
 
 SHARDS = 40
 PACKED_END = 1
 FILE_END = 2
+TOXIC_SCORE = 0.7
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +76,47 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded by merge replay and decoded again, as digests."""
     ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken")
     return merge_replay.document_digests(_table(spark, folder, "documents"), ranks)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the keys is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.train(documents, labels.where(~held_out))
+    return toxicity.score_documents(documents, model).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "offending",
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, by inner product."""
+    vectors = vector_search.usable(_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    return vector_search.nearest(vectors, vectors.where("id % 20 = 0"), 20)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of fixed spans, and all spans."""
+    documents = _table(spark, folder, "documents")
+    found = personal_data_spans.find(documents, personal_data_spans.train(documents))
+    counts = [
+        F.regexp_count("fixed", F.lit(f"{kind}:")).cast("bigint").alias(f"n_{kind}")
+        for kind in personal_data_spans.KINDS
+    ]
+    return found.select("doc_id", *counts, F.sha2("fixed", 256).alias("base_sha256"), "spans")
+
+
+def document_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a class-based model; a seventh of the keys is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    known = documents.where(~held_out)
+    with Scratch(spark) as scratch:
+        counts = scratch.store(class_language_model.count_words(known), "counts")
+        model = class_language_model.train(known, counts)
+        scored = class_language_model.score(documents, model, counts)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
