@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricebook.llm import class_language_model, merge_replay, packing, quality_rules, sharding
 from pricebook.llm import personal_data as personal_data_spans
 from pricebook.llm import token_files, toxicity, vector_search
+from pricebook.llm.near_duplicates import near_duplicate_classes
 from pricebook.llm.storage import Scratch
 
 SHARDS = 40
@@ -18,11 +19,12 @@ FILE_END = 2
 TOXIC_SCORE = 0.7
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One input table of a folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer_file(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     """Content of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
@@ -30,7 +32,7 @@ def _tokenizer_file(name: str) -> str:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard, slot and next shard (after one is added) of every document, by its key alone."""
-    sizes = sharding.document_sizes(_table(spark, folder, "documents"))
+    sizes = sharding.document_sizes(table(spark, folder, "documents"))
     return sharding.assign_shards(sizes, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )
@@ -39,9 +41,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether it passes the base limits and the learned rules."""
     with Scratch(spark) as scratch:
-        documents = _table(spark, folder, "documents")
+        documents = table(spark, folder, "documents")
         statistics = scratch.store(quality_rules.document_statistics(documents), "statistics")
-        rules = quality_rules.learn_rules(statistics, _table(spark, folder, "labels"))
+        rules = quality_rules.learn_rules(statistics, table(spark, folder, "labels"))
         failed = quality_rules.fails_base_limits()
         return scratch.result(
             quality_rules.judge(statistics, rules).select(
@@ -59,30 +61,30 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document cut into pieces and packed into sequences of 2048 ids."""
-    documents = _table(spark, folder, "documents")
-    return packing.pack_documents(documents, _tokenizer_file("byte_bpe_50k.json"), PACKED_END)
+    documents = table(spark, folder, "documents")
+    return packing.pack_documents(documents, tokenizer_file("byte_bpe_50k.json"), PACKED_END)
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded into token files, then read back: position, length and checksum."""
     with Scratch(spark) as scratch:
         files = f"{scratch.root}/tokens"
-        tokenizer = _tokenizer_file("byte_bpe_50k.json")
-        token_files.write_token_files(_table(spark, folder, "documents"), tokenizer, files, FILE_END)
+        tokenizer = tokenizer_file("byte_bpe_50k.json")
+        token_files.write_token_files(table(spark, folder, "documents"), tokenizer, files, FILE_END)
         return scratch.result(token_files.with_id_checksum(token_files.read_token_files(spark, files)))
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded by merge replay and decoded again, as digests."""
-    ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return merge_replay.document_digests(_table(spark, folder, "documents"), ranks)
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    return merge_replay.document_digests(table(spark, folder, "documents"), ranks)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a third of the keys is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    documents = _table(spark, folder, "documents").select("doc_id", "text")
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").select("doc_id", "toxic")
     model = toxicity.train(documents, labels.where(~held_out))
     return toxicity.score_documents(documents, model).select(
         "doc_id",
@@ -95,13 +97,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding, by inner product."""
-    vectors = vector_search.usable(_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    vectors = vector_search.usable(table(spark, folder, "embeddings"), "vec_id", "embedding")
     return vector_search.nearest(vectors, vectors.where("id % 20 = 0"), 20)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and digest of fixed spans, and all spans."""
-    documents = _table(spark, folder, "documents")
+    documents = table(spark, folder, "documents")
     found = personal_data_spans.find(documents, personal_data_spans.train(documents))
     counts = [
         F.regexp_count("fixed", F.lit(f"{kind}:")).cast("bigint").alias(f"n_{kind}")
@@ -113,10 +115,15 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def document_probability(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a class-based model; a seventh of the keys is held out."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
-    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    documents = table(spark, folder, "documents").select("doc_id", "text")
     known = documents.where(~held_out)
     with Scratch(spark) as scratch:
         counts = scratch.store(class_language_model.count_words(known), "counts")
         model = class_language_model.train(known, counts)
         scored = class_language_model.score(documents, model, counts)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near-duplicates and number of links of every document."""
+    return near_duplicate_classes(table(spark, folder, "documents"))

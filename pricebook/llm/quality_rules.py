@@ -36,8 +36,8 @@ LEAST_COVERED = 5
 LEAST_PRECISION = 0.9
 
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """Word and line statistics of every whole text, one row per row of ``docs``.
+def document_statistics(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Word and line statistics of every whole text, one row per row of ``docs``, after its columns ``keep``.
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_lines`` (lines with a
     word), ``n_dup_lines`` (of those, equal to an earlier one) and ``n_repeat_words`` (words in
@@ -49,7 +49,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     trimmed = F.btrim(text, F.lit(BLANKS))
     none = F.array().cast("array<string>")
     words = docs.select(
-        "doc_id",
+        *keep,
         text.alias("_text"),
         F.when(trimmed == "", none).otherwise(F.split(trimmed, WORD_GAP)).alias("_words"),
         F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "").alias("_lines"),
@@ -67,7 +67,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
         bits.alias("_bits"),
         (F.call_function("shiftleft", F.lit(1).cast("bigint"), bits) - 1).alias("_mask"),
     ).select(
-        "doc_id",
+        *keep,
         F.col("_n").cast("bigint").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("bigint").alias("word_chars"),
         (F.octet_length("_text") - F.octet_length(F.regexp_replace("_text", SYMBOLS, "")))
@@ -98,7 +98,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
         ),
     )["words"]
     return counted.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", covered.alias("n_repeat_words")
+        *keep, "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", covered.alias("n_repeat_words")
     )
 
 
