@@ -46,7 +46,7 @@ def write_token_files(
         for rows in slices(batches):
             offsets, ids = encoder(texts_of(rows))
             ends = offsets[1:] + np.arange(1, len(offsets))
-            closed = np.insert(ids, offsets[1:], end_id).astype(np.int32)
+            closed = np.insert(ids, offsets[1:], end_id).view(np.int32)
             lengths = np.diff(ends, prepend=0)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -69,7 +69,7 @@ def write_token_files(
         .write.options(
             **ENCODINGS[encoding],
             **{"parquet.block.size": str(ROW_GROUP_BYTES), "parquet.page.size": str(PAGE_BYTES)},
-            compression="zstd",
+            compression="snappy",
         )
         .parquet(folder)
     )
@@ -98,7 +98,7 @@ def with_id_checksum(rows: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch.column("ids")
             offsets = ids.offsets.to_numpy()
-            data = memoryview(ids.values.to_numpy().astype("<u4", copy=False)).cast("B")
+            data = memoryview(ids.values.to_numpy()).cast("B")
             sums = [zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(sums, pa.int64())], names=[*kept, "ids_crc32"]
