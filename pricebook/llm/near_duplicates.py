@@ -29,8 +29,10 @@ RECALL = 0.999
 SKETCH = 128
 # Estimates from sketches are off by about 0.045 (one deviation); this floor leaves over three.
 LIKELY = 0.65
-FIRST_DEPTH = 2
+FIRST_DEPTH = 3
 LAST_DEPTH = 8
+# Bits of the filter that tells which texts are worth reading again; 1 MB whatever the corpus.
+FILTER_BITS = 1 << 23
 # Sets compared in one piece; larger groups are compared block by block.
 BLOCK = 1500
 
@@ -85,14 +87,15 @@ def _step(sketches: np.ndarray, sizes: np.ndarray, rows: np.ndarray, paths: np.n
 def _matrix(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter((min(len(s), SKETCH) for s in sets), np.int64, len(sets))
     table = np.zeros((len(sets), SKETCH), np.uint64)
-    table[np.arange(SKETCH) < sizes[:, None]] = np.concatenate([np.zeros(0, np.uint64), *(s[:SKETCH] for s in sets)])
+    kept = np.concatenate([np.zeros(0, np.uint64), *(s[:SKETCH] for s in sets)])
+    table[np.arange(SKETCH) < sizes[:, None]] = kept & np.uint64(0xFFFFFFFF)
     return table, sizes
 
 
 def _lists(rows: np.ndarray, values: np.ndarray, count: int) -> pa.Array:
     order = np.argsort(rows, kind="stable")
     cuts = np.searchsorted(rows[order], np.arange(count + 1))
-    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values[order].view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values[order]))
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,8 +116,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_id": rows.column("doc_id"),
                 "size": pa.array([len(s) for s in sets], pa.int32()),
                 "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                "sketch": _lists(sketch_rows, table[np.arange(SKETCH) < sizes[:, None]], len(sets)),
-                "paths": _lists(at, paths, len(sets)),
+                "sketch": _lists(sketch_rows, table[np.arange(SKETCH) < sizes[:, None]].astype(np.uint32).view(np.int32), len(sets)),
+                "paths": _lists(at, paths.view(np.int64), len(sets)),
             }
         )
 
@@ -123,13 +126,13 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (set, path, sketch) one level further down."""
     for rows in batches:
         if rows.num_rows:
-            table, sizes = _matrix([np.array(s, np.int64).view(np.uint64) for s in rows.column("sketch").to_numpy(zero_copy_only=False)])
+            table, sizes = _matrix([np.array(s, np.int32).view(np.uint32).astype(np.uint64) for s in rows.column("sketch").to_numpy(zero_copy_only=False)])
             paths = rows.column("path").to_numpy().view(np.uint64)
             at, found = _step(table, sizes, np.arange(rows.num_rows), paths)
             yield pa.RecordBatch.from_pydict({"set": rows.column("set").take(pa.array(at)), "path": pa.array(found.view(np.int64))})
 
 
-def _buckets(sets: DataFrame, scratch: Scratch) -> DataFrame:
+def _buckets(sets: DataFrame, sketches: DataFrame, scratch: Scratch) -> DataFrame:
     """(set, path) in buckets of two or more; those over ``BLOCK`` are split for as long as it helps."""
     level = sets.select("set", F.explode("paths").alias("path")).distinct()
     done = []
@@ -139,7 +142,7 @@ def _buckets(sets: DataFrame, scratch: Scratch) -> DataFrame:
         if depth == LAST_DEPTH or not level.where(F.col("n") > BLOCK).limit(1).count():
             return _union([*done, level])
         done.append(level.where(F.col("n") <= BLOCK))
-        large = level.where(F.col("n") > BLOCK).join(sets.select("set", "sketch"), "set")
+        large = level.where(F.col("n") > BLOCK).join(sketches, "set")
         level = large.select("set", "path", "sketch").mapInArrow(_extend, "set bigint, path bigint").distinct()
 
 
@@ -248,19 +251,36 @@ def _exact_links(ids, sizes, values, offsets, blocks):
     return ids[links > 0], ids[root[links > 0]], links[links > 0]
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles of rows whose text still has the digest that the search saw."""
-    for rows in slices(batches):
-        sets = shingle_sets(texts_of(rows))
-        same = [xxhash.xxh3_128_digest(s.tobytes()) == d for s, d in zip(sets, rows.column("digest").to_pylist())]
-        keep = np.flatnonzero(same)
-        counts = np.array([len(sets[i]) for i in keep], np.int64)
-        flat = np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in keep)])
-        yield pa.RecordBatch.from_arrays(
-            [*(rows.column(c).take(pa.array(keep)) for c in ("set", "root", "size", "n")),
-             pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(flat.view(np.int64)))],
-            names=["set", "root", "size", "n", "shingles"],
-        )
+def _filter_of(keys: DataFrame) -> np.ndarray:
+    """Bits of all hashed keys, 64 to a number: a table of fixed size, however many keys there are."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = keys.select(F.shiftright(bit, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int")).alias("bits"))
+    found = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    filled = np.zeros(FILTER_BITS // 64, np.int64)
+    filled[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return np.unpackbits(filled.view(np.uint8), bitorder="little").view(bool)
+
+
+def _full_sets(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """All shingles of the sets in ``clusters``, from texts that are read again but not shuffled."""
+    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(_filter_of(clusters)))
+
+    def sets(batches):
+        bits = np.unpackbits(wanted.value).view(bool)
+        for batch in batches:
+            for rows in slices([batch.filter(pa.array(bits[batch.column("bit").to_numpy()]))]):
+                found = shingle_sets(texts_of(rows))
+                cuts = np.cumsum([0, *map(len, found)])
+                flat = np.concatenate(found).view(np.int64)
+                digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in found]
+                lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(flat))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.array(digests, pa.binary()), lists], names=["doc_id", "digest", "shingles"]
+                )
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    keyed = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit"))
+    return keyed.mapInArrow(sets, f"doc_id {key}, digest binary, shingles array<bigint>").join(clusters, ["doc_id", "digest"])
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -272,19 +292,20 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     class but their own. Rows that share a key are judged one by one. Other columns are ignored.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {key}, size int, digest binary, sketch array<bigint>, paths array<bigint>"
+    schema = f"doc_id {key}, size int, digest binary, sketch array<int>, paths array<bigint>"
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.store(docs.select("doc_id", "text").mapInArrow(_sketches, schema).withColumn("row", F.monotonically_increasing_id()), "rows")
         usable = rows.where("size > 0 AND doc_id IS NOT NULL")
         sets = usable.groupBy("digest").agg(F.min("row").alias("set"), F.count("*").alias("copies"), F.min("doc_id").alias("least"))
         sets = scratch.store(sets, "sets")
-        first = scratch.store(usable.join(sets.select(F.col("set").alias("row")), "row").select(F.col("row").alias("set"), "doc_id", "size", "digest", "sketch", "paths"), "first")
-        buckets = _buckets(first, scratch).join(first.select("set", "size", "sketch"), "set")
+        first = scratch.store(usable.drop("sketch").join(sets.select(F.col("set").alias("row")), "row").select(F.col("row").alias("set"), "doc_id", "size", "digest", "paths"), "first")
+        sketches = usable.select(F.col("row").alias("set"), "size", "sketch")
+        buckets = _buckets(first, sketches, scratch).join(sketches, "set")
         likely = _compare(buckets, "path", "sketch", _likely_links, "a bigint, b bigint")
         clusters = connected_components(likely, scratch, "likely")
         clusters = clusters.join(clusters.groupBy("root").agg(F.count("*").alias("n")), "root")
         clusters = scratch.store(clusters.withColumnRenamed("node", "set").join(first.select("set", "doc_id", "size", "digest"), "set"), "clusters")
-        full = docs.select("doc_id", "text").join(clusters, "doc_id").mapInArrow(_full_sets, "set bigint, root bigint, size int, n bigint, shingles array<bigint>")
+        full = _full_sets(docs, clusters)
         if usable.groupBy("doc_id").count().where("count > 1").limit(1).count():
             full = full.dropDuplicates(["set"])
         exact = scratch.store(_compare(full, "root", "shingles", _exact_links, "a bigint, b bigint, links bigint"), "exact")
