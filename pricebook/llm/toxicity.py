@@ -39,7 +39,7 @@ def features(word: str) -> list[str]:
 
 def sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """Lower-case words of all texts and the first word of every sentence."""
-    broken = pc.replace_substring(pc.utf8_lower(texts), "\n", " . ")
+    broken = pc.replace_substring(pc.utf8_lower(pc.utf8_trim_whitespace(texts)), "\n", " . ")
     words = coded(pc.ascii_split_whitespace(broken))
     ends = np.fromiter((w.endswith((".", "!", "?")) for w in words.vocabulary), bool, len(words.vocabulary))
     opens = np.append(True, ends[words.codes])[: len(words.codes)]
