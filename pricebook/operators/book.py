@@ -199,10 +199,9 @@ def area_clean(area: DataFrame) -> DataFrame:
         non_null("city").alias("city"),
         non_null("direction").alias("direction"),
     )
-    checked = F.when(
+    # A filter, so that the check runs whichever columns a caller selects.
+    agree = F.when(
         F.col("_variants") > 1,
-        F.raise_error(F.concat(F.lit("area id with conflicting rows: "), F.col("id").cast("string"))),
-    ).otherwise(F.col("id"))
-    return per_id.select(
-        checked.cast("smallint").alias("id"), "province", "city", "direction"
-    )
+        F.raise_error(F.concat(F.lit("area id with conflicting rows: "), F.col("id").cast("string"))).cast("boolean"),
+    ).otherwise(F.lit(True))
+    return per_id.where(agree).select("id", "province", "city", "direction")

@@ -68,7 +68,7 @@ def skew_safe_lookup(
 
     Keys holding more than ``share`` of the fact rows (at most ``1 / share`` of them) are
     salted: their facts spread over ``spread`` salt values by a hash of the whole row, and
-    only their dimension rows are copied once per salt. All other keys keep salt 0. One shuffle
+    only their dimension rows are copied once per salt. NULL keys, which match nothing, are spread too; all others keep salt 0. One shuffle
     join on (key, salt) then gives the same rows as ``facts.join(dim, key, how)`` for ``how``
     in ``left`` and ``inner``; the copies add at most ``spread / share`` dimension rows.
     """
@@ -78,7 +78,9 @@ def skew_safe_lookup(
         facts.join(hot, key, "left")
         .withColumn(
             "_salt",
-            F.when(F.col("_hot"), F.pmod(row_hash, F.lit(spread))).otherwise(F.lit(0)).cast("int"),
+            F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(row_hash, F.lit(spread)))
+            .otherwise(F.lit(0))
+            .cast("int"),
         )
         .drop("_hot")
     )

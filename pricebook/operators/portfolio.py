@@ -204,10 +204,13 @@ def persistency_by_policy_year(policies: DataFrame, end: str = OBSERVATION_END)
     lapses = spans.where(F.col("lapsed_in").isNotNull()).groupBy(
         F.col("lapsed_in").alias("policy_year")
     ).agg(F.count(F.lit(1)).alias("lapsed"))
-    # Exposed in year k = policies whose last exposed year is k or later: a suffix sum over
-    # the few distinct policy years, computed on the aggregated rows only.
+    # Exposed in year k = policies whose last exposed year is k or later: a suffix sum over every
+    # year up to the last one, also those in which no policy leaves, on aggregated rows only.
+    axis = leaving.agg(F.max("policy_year").alias("_last")).where(F.col("_last").isNotNull()).select(
+        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_last").cast("bigint"))).alias("policy_year")
+    )
     w = Window.orderBy(F.col("policy_year").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    exposed = leaving.withColumn("exposed", F.sum("_leave").over(w))
+    exposed = axis.join(leaving, "policy_year", "left").withColumn("exposed", F.sum("_leave").over(w))
     years = exposed.join(lapses, "policy_year", "full_outer")
     return (
         years.select(
@@ -367,7 +370,7 @@ def referential_integrity(
         F.col("_owner").isNotNull()
     ).distinct()
     claim_pairs = claims_raw.groupBy("pol_no", "user_id").agg(F.count(F.lit(1)).alias("n"))
-    owner_match = claim_pairs.join(policy_users, "pol_no").groupBy("pol_no", "user_id", "n").agg(
+    owner_match = claim_pairs.join(policy_users, "pol_no", "left").groupBy("pol_no", "user_id", "n").agg(
         F.max((F.col("_owner") == F.col("user_id")).cast("int")).alias("_same")
     )
     mismatch = owner_match.agg(
@@ -390,9 +393,13 @@ def referential_integrity(
         .agg(
             F.sum(
                 F.when(F.col("pol_no").isNotNull() & F.col("_known") & F.col("_lapsed").isNull(), F.col("n")).otherwise(0)
-            ).alias("rows")
+            ).alias("not_lapsed"),
+            F.sum(F.when(F.col("pol_no").isNull(), F.col("n")).otherwise(0)).alias("null_ref"),
+        )
+        .select(
+            F.lit("surrender_of_lapsed_policy").alias("check_name"),
+            F.expr("stack(2, 'not_lapsed', not_lapsed, 'null_ref', null_ref) AS (issue, rows)"),
         )
-        .select(F.lit("surrender_of_lapsed_policy").alias("check_name"), F.lit("not_lapsed").alias("issue"), "rows")
     )
     return (
         orphan_counts(policies_raw, "user_id", users, "policy_user_exists")

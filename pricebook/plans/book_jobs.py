@@ -201,7 +201,7 @@ def illness_experience_study(spark: SparkSession, root: str) -> DataFrame:
 def approx_clients_by_province(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct customers holding policies, per province."""
     t = _t(spark, root)
-    holders = t.policy_benefit.select("user_id").where(F.col("user_id").isNotNull())
+    holders = t.policy_benefit.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     with_prov = portfolio.with_client(holders, book.client_clean(t.policy_client), "province")
     return sketches.approx_distinct_by(with_prov, "province", "user_id")
 

@@ -5,8 +5,8 @@ owners AS (SELECT DISTINCT pol_no, user_id FROM policy_benefit WHERE user_id IS
 lapsed AS (SELECT DISTINCT pol_no FROM policy_benefit WHERE pol_flag = 0),
 numbered_claims AS (SELECT pol_no, user_id, row_number() OVER () AS rn FROM claim_info),
 claim_owner AS (
-  SELECT c.rn, c.pol_no, c.user_id, max(CASE WHEN o.user_id = c.user_id THEN 1 ELSE 0 END) AS same
-  FROM numbered_claims c JOIN owners o ON o.pol_no = c.pol_no
+  SELECT c.rn, c.pol_no, c.user_id, max(CASE WHEN o.user_id = c.user_id THEN 1 WHEN o.user_id IS NOT NULL THEN 0 END) AS same
+  FROM numbered_claims c LEFT JOIN owners o ON o.pol_no = c.pol_no
   GROUP BY c.rn, c.pol_no, c.user_id
 )
 SELECT 'policy_user_exists' AS check_name, 'orphan' AS issue,
@@ -35,3 +35,5 @@ SELECT 'surrender_of_lapsed_policy', 'not_lapsed',
        count(*) FILTER (WHERE s.pol_no IN (SELECT pol_no FROM pols WHERE pol_no IS NOT NULL)
                           AND s.pol_no NOT IN (SELECT pol_no FROM lapsed WHERE pol_no IS NOT NULL))
 FROM policy_surrender s
+UNION ALL
+SELECT 'surrender_of_lapsed_policy', 'null_ref', count(*) FILTER (WHERE pol_no IS NULL) FROM policy_surrender

@@ -112,6 +112,8 @@ class Warehouse:
         if not self.exists(db, name):
             return
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        if self.spark.catalog.tableExists(f"{db}.{name}") and not self._describes(db, name, fmt):
+            self.spark.sql(f"DROP TABLE {db}.{name}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {db}.{name} USING {fmt} LOCATION '{self.path(db, name)}'"
         )
@@ -124,6 +126,17 @@ class Warehouse:
         else:
             self.spark.sql(f"REFRESH TABLE {db}.{name}")
 
+    def _describes(self, db: str, name: str, fmt: str) -> bool:
+        """True if the catalog entry still has the columns and the location of the stored files.
+
+        Tables are external, so dropping an outdated entry leaves all files where they are.
+        """
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {db}.{name}").collect()
+        location = next((r.data_type for r in rows if r.col_name == "Location"), "")
+        columns = {(f.name, f.dataType) for f in self.read(db, name, fmt).schema}
+        listed = {(f.name, f.dataType) for f in self.spark.table(f"{db}.{name}").schema}
+        return _strip_scheme(location) == _strip_scheme(self.path(db, name)) and columns == listed
+
     def write_epoch(self, df: DataFrame, db: str, name: str, epoch: int, fmt: str = "parquet") -> None:
         """Write ``df`` as partition ``epoch`` of ``db.name``, replacing only that partition.
 

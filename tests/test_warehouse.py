@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricebook.plans import pricing_jobs, warehouse_jobs
+from pricebook.sources.warehouse import Warehouse
 from pricebook.sources.tables import read_table
 
 
@@ -59,6 +60,20 @@ def test_restart_prices_each_basis_once(spark, medium, warehouse):
     assert all(r[1] == "274" and r[2] == "19338" for r in full)
 
 
+def test_restart_after_a_stop_and_with_other_inputs(spark, small, medium, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse_jobs, "BASES_PER_CHUNK", 4)
+    stopped = warehouse_jobs.pricing_restart(spark, medium, warehouse, stop_after=1).count()
+    assert 0 < stopped < 10
+    assert len(rows(warehouse_jobs.pricing_restart(spark, small, warehouse))) == 1
+    assert spark.table("dw.prem_std").columns[0] == "age_buy"
+    complete = rows(warehouse_jobs.pricing_restart(spark, medium, warehouse))
+    whole = Warehouse(spark, str(tmp_path / "whole"))
+    prices = rows(warehouse_jobs.pricing_run(spark, medium, whole))
+    assert len(complete) == len({r[0] for r in prices})
+    assert rows(warehouse.read("dw", "prem_std_by_basis")) == prices
+    assert rows(warehouse.read("dw", "prem_src")) == rows(whole.read("dw", "prem_src"))
+
+
 def test_premium_upsert_replaces_only_batch_bases(spark, medium, warehouse):
     basis = read_table(spark, medium, "pricing_basis")
     stored = rows(warehouse_jobs.premium_upsert(spark, medium, warehouse=warehouse))
