@@ -3,14 +3,14 @@
 A text is the set of its runs of five words. Each repetition walks all sets down a random tree:
 at every node a set follows the few of its shingles that the node's own hash chooses, so
 similar sets tend to share a path while others part. Buckets that are small are compared by
-brute force; larger ones go down another level. Enough repetitions bring the chance of
-missing a pair at the threshold below ``1 - RECALL``. Clusters of likely pairs are then compared exactly.
+brute force, on signatures of 32 bytes; larger ones go down another level. Enough repetitions bring the
+chance of missing a pair at the threshold below ``1 - RECALL``. Clusters of likely pairs are then compared exactly.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +25,23 @@ from pricebook.llm.words import slices, split_words, texts_of
 SHINGLE = 5
 SIMILARITY = 0.8
 RECALL = 0.999
-# Smallest shingle hashes that stand for a set during the search.
-SKETCH = 128
-# Estimates from sketches are off by about 0.045 (one deviation); this floor leaves over three.
-LIKELY = 0.65
+# Smallest shingle hashes of a set, among which its paths choose.
+SKETCH = 64
+# One bit of the minimum under each of so many hash functions stands for a set in a bucket.
+SIGNATURE = 256
+# Signatures of a pair at the threshold differ in 26 bits on average, with a deviation of 4.8.
+MOST_DIFFERING = 43
+# Shingles hashed in one piece, which bounds a task's memory for very long texts.
+PIECE = 2048
 FIRST_DEPTH = 3
 LAST_DEPTH = 8
 # Bits of the filter that tells which texts are worth reading again; 1 MB whatever the corpus.
 FILTER_BITS = 1 << 23
-# Sets compared in one piece; larger groups are compared block by block.
+# Sets compared in one piece, by signature and in full; larger groups are compared block by block.
+BUCKET = 4000
 BLOCK = 1500
+# Pairs held at a time while the sets of a bucket are linked.
+HELD_PAIRS = 1 << 20
 
 # A pair at the threshold shares this part of the larger set, and follows one common shingle per
 # node on average. The chance to reach depth d is that of a branching process to survive.
@@ -75,6 +82,21 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return [np.unique(runs[a : a + n]) for a, n in zip(words.offsets[:-1].tolist(), counts.tolist())]
 
 
+def _signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """``SIGNATURE`` bits for each set, as rows of 64-bit numbers.
+
+    The share of equal bits is, but for chance, half of one plus the similarity.
+    """
+    seeds = _mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64))
+    factor, shift = seeds.astype(np.uint32) | np.uint32(1), (seeds >> np.uint64(32)).astype(np.uint32)
+    least = np.full((len(sets), SIGNATURE), np.iinfo(np.uint32).max, np.uint32)
+    for row, shingles in zip(least, sets):
+        tokens = (shingles >> np.uint64(16)).astype(np.uint32)[:, None]
+        for start in range(0, len(tokens), PIECE):
+            np.minimum(row, ((tokens[start : start + PIECE] ^ shift) * factor).min(axis=0), out=row)
+    return np.packbits((least >> np.uint32(8)) & np.uint32(1) == 1, axis=1).view(np.int64)
+
+
 def _step(sketches: np.ndarray, sizes: np.ndarray, rows: np.ndarray, paths: np.ndarray):
     """One level down: (row, path) for every shingle that a row's current node chooses."""
     tokens = sketches[rows]
@@ -117,6 +139,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "size": pa.array([len(s) for s in sets], pa.int32()),
                 "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                 "sketch": _lists(sketch_rows, table[np.arange(SKETCH) < sizes[:, None]].astype(np.uint32).view(np.int32), len(sets)),
+                "signature": _lists(np.repeat(np.arange(len(sets)), SIGNATURE // 64), _signatures(sets).ravel(), len(sets)),
                 "paths": _lists(at, paths.view(np.int64), len(sets)),
             }
         )
@@ -133,17 +156,17 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _buckets(sets: DataFrame, sketches: DataFrame, scratch: Scratch) -> DataFrame:
-    """(set, path) in buckets of two or more; those over ``BLOCK`` are split for as long as it helps."""
-    level = sets.select("set", F.explode("paths").alias("path")).distinct()
+    """(set, path) in buckets of two or more; those over ``BUCKET`` are split for as long as it helps."""
+    level = sets.select("set", F.explode("paths").alias("path"))
     done = []
     for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
         counts = level.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
         level = scratch.store(level.join(counts, "path").select("set", "path", "n"), f"level-{depth}")
-        if depth == LAST_DEPTH or not level.where(F.col("n") > BLOCK).limit(1).count():
+        if depth == LAST_DEPTH or not level.where(F.col("n") > BUCKET).limit(1).count():
             return _union([*done, level])
-        done.append(level.where(F.col("n") <= BLOCK))
-        large = level.where(F.col("n") > BLOCK).join(sketches, "set")
-        level = large.select("set", "path", "sketch").mapInArrow(_extend, "set bigint, path bigint").distinct()
+        done.append(level.where(F.col("n") <= BUCKET))
+        large = level.where(F.col("n") > BUCKET).join(sketches, "set")
+        level = large.select("set", "path", "sketch").mapInArrow(_extend, "set bigint, path bigint")
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:
@@ -153,36 +176,81 @@ def _union(tables: list[DataFrame]) -> DataFrame:
     return whole
 
 
-def _compare(groups: DataFrame, key: str, tokens: str, link: Callable, schema: str) -> DataFrame:
-    """Run ``link`` on the sets of every group (``key``, ``n`` members), larger groups in pairs of blocks.
+def _dealt(groups: DataFrame, key: str, tokens: str, most: int) -> DataFrame:
+    """Sets of every group (``key``, ``n`` members) side by side, larger groups in pairs of blocks.
 
-    ``link(ids, sizes, tokens, blocks)`` sees at most two blocks of about ``BLOCK`` sets. Each
-    member of a large group goes to all pairs that its block takes part in.
+    A value of ``group`` holds at most two blocks of about ``most`` sets. Each member of a large
+    group goes to all pairs that its block takes part in; where ``block`` equals ``other``, the
+    block is to be compared with itself, and otherwise only with the other one.
     """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    blocks = F.ceil(F.col("n") / most).cast("int")
     own = F.pmod(F.xxhash64("set"), blocks).cast("int")
     placed = groups.select(key, "set", "size", tokens, own.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     pair = F.struct(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     placed = placed.select(F.xxhash64(F.lit(tokens), key, pair).alias("group"), "set", "size", "block", "other", tokens)
-    columns = ["group", "set", "size", "block", "other", tokens]
-
-    def compare(batches):
-        for table in _whole_groups(batches):
-            cuts = np.flatnonzero(np.diff(table["group"].to_numpy(), prepend=np.nan)).tolist()
-            data = {c: table[c].combine_chunks().to_numpy(zero_copy_only=False) for c in columns[1:5]}
-            lists = table[tokens].combine_chunks()
-            values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
-            out = []
-            for a, b in zip(cuts, [*cuts[1:], table.num_rows]):
-                if b - a > 1:
-                    block = data["block"][a:b]
-                    cross = bool((block != data["other"][a:b]).any())
-                    found = link(data["set"][a:b], data["size"][a:b], values[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], block if cross else None)
-                    out.append(found)
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=schema.replace(" bigint", "").split(", "))
-
-    return placed.repartition("group").sortWithinPartitions("group", "set").mapInArrow(compare, schema)
+    return placed.repartition("group").sortWithinPartitions("group", "set")
+
+
+def _columns(table: pa.Table, *names: str) -> list[np.ndarray]:
+    return [table[name].combine_chunks().to_numpy(zero_copy_only=False) for name in names]
+
+
+def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) that connect the sets of each bucket whose signatures and sizes are close."""
+    for table in _whole_groups(batches):
+        group, sets, size, block, other = _columns(table, "group", "set", "size", "block", "other")
+        signatures = table["signature"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(sets), -1)
+        end = np.searchsorted(group, group, side="right")
+        root, held, count = np.arange(len(sets)), [], 0
+        left, apart = np.flatnonzero(np.arange(len(sets)) + 1 < end), 1
+        while len(left):
+            right = left + apart
+            near = np.bitwise_count(signatures[left] ^ signatures[right]).sum(axis=1) <= MOST_DIFFERING
+            near &= np.minimum(size[left], size[right]) >= SIMILARITY * np.maximum(size[left], size[right]) - 1e-9
+            near &= (block[left] == other[left]) | (block[left] != block[right])
+            held.append((left[near], right[near]))
+            count += len(held[-1][0])
+            if count > HELD_PAIRS:
+                root, held, count = _joined(root, held), [], 0
+            apart += 1
+            left = left[left + apart < end[left]]
+        root = _joined(root, held)
+        linked = np.flatnonzero(root != np.arange(len(sets)))
+        yield pa.RecordBatch.from_pydict({"a": pa.array(sets[linked]), "b": pa.array(sets[root[linked]])})
+
+
+def _joined(root: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The first row that each row is connected with, once ``pairs`` are added to ``root``."""
+    if not pairs:
+        return root
+    left, right = (np.concatenate(side) for side in zip(*pairs))
+    while True:
+        least = np.minimum(root[left], root[right])
+        new = root.copy()
+        np.minimum.at(new, root[left], least)
+        np.minimum.at(new, root[right], least)
+        new = new[new]
+        if np.array_equal(new, root):
+            return root
+        root = new
+
+
+def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) that connect the similar sets of each cluster, and the number of links of ``a``."""
+    for table in _whole_groups(batches):
+        group, sets, size, block, other = _columns(table, "group", "set", "size", "block", "other")
+        lists = table["shingles"].combine_chunks()
+        values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+        cuts = np.flatnonzero(np.diff(group, prepend=group[0] - 1)).tolist() if len(group) else []
+        found = [(sets[:0], sets[:0], sets[:0])]
+        for a, b in zip(cuts, [*cuts[1:], len(sets)]):
+            if b - a > 1:
+                between = block[a:b] if (block[a:b] != other[a:b]).any() else None
+                pairs = _similar(size[a:b].astype(float), values[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], between)
+                root, links = _roots(b - a, pairs)
+                ids = sets[a:b]
+                found.append((ids[links > 0], ids[root[links > 0]], links[links > 0]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["a", "b", "links"])
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -208,11 +276,8 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _similar(sizes, values, offsets, blocks, kept, least):
-    """Pairs of row numbers whose sets are at least ``least`` similar, row by row.
-
-    ``kept`` is how many tokens of each set are given (all, or a sketch of the smallest).
-    """
+def _similar(sizes, values, offsets, blocks):
+    """Pairs of row numbers whose sets are similar, row by row; with ``blocks``, only across them."""
     _, codes = np.unique(values, return_inverse=True)
     mark = np.zeros(len(codes) and int(codes.max()) + 1, bool)
     starts = offsets[:-1]
@@ -221,9 +286,7 @@ def _similar(sizes, values, offsets, blocks, kept, least):
         mark[own] = True
         common = np.add.reduceat(mark[codes[starts[i + 1] :]].astype(np.int32), starts[i + 1 :] - starts[i + 1])
         mark[own] = False
-        larger, total = np.maximum(sizes[i], sizes[i + 1 :]), sizes[i] + sizes[i + 1 :]
-        shared = common * (larger / np.minimum(larger, kept))
-        near = shared >= least * (total - shared) - 1e-9
+        near = common >= SIMILARITY * (sizes[i] + sizes[i + 1 :] - common) - 1e-9
         if blocks is not None:
             near &= blocks[i + 1 :] != blocks[i]
         if near.any():
@@ -241,16 +304,6 @@ def _roots(count: int, pairs) -> tuple[np.ndarray, np.ndarray]:
     return root, links
 
 
-def _likely_links(ids, sizes, values, offsets, blocks):
-    root, links = _roots(len(ids), _similar(sizes.astype(float), values, offsets, blocks, SKETCH, LIKELY))
-    return ids[links > 0], ids[root[links > 0]]
-
-
-def _exact_links(ids, sizes, values, offsets, blocks):
-    root, links = _roots(len(ids), _similar(sizes.astype(float), values, offsets, blocks, np.inf, SIMILARITY))
-    return ids[links > 0], ids[root[links > 0]], links[links > 0]
-
-
 def _filter_of(keys: DataFrame) -> np.ndarray:
     """Bits of all hashed keys, 64 to a number: a table of fixed size, however many keys there are."""
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
@@ -292,23 +345,23 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     class but their own. Rows that share a key are judged one by one. Other columns are ignored.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {key}, size int, digest binary, sketch array<int>, paths array<bigint>"
+    schema = f"doc_id {key}, size int, digest binary, sketch array<int>, signature array<bigint>, paths array<bigint>"
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.store(docs.select("doc_id", "text").mapInArrow(_sketches, schema).withColumn("row", F.monotonically_increasing_id()), "rows")
         usable = rows.where("size > 0 AND doc_id IS NOT NULL")
         sets = usable.groupBy("digest").agg(F.min("row").alias("set"), F.count("*").alias("copies"), F.min("doc_id").alias("least"))
         sets = scratch.store(sets, "sets")
-        first = scratch.store(usable.drop("sketch").join(sets.select(F.col("set").alias("row")), "row").select(F.col("row").alias("set"), "doc_id", "size", "digest", "paths"), "first")
-        sketches = usable.select(F.col("row").alias("set"), "size", "sketch")
-        buckets = _buckets(first, sketches, scratch).join(sketches, "set")
-        likely = _compare(buckets, "path", "sketch", _likely_links, "a bigint, b bigint")
+        first = scratch.store(usable.drop("sketch").join(sets.select(F.col("set").alias("row")), "row").select(F.col("row").alias("set"), "doc_id", "size", "digest", "signature", "paths"), "first")
+        sketches = usable.select(F.col("row").alias("set"), "sketch")
+        buckets = _buckets(first, sketches, scratch).join(first.select("set", "size", "signature"), "set")
+        likely = _dealt(buckets, "path", "signature", BUCKET).mapInArrow(_likely_links, "a bigint, b bigint")
         clusters = connected_components(likely, scratch, "likely")
         clusters = clusters.join(clusters.groupBy("root").agg(F.count("*").alias("n")), "root")
         clusters = scratch.store(clusters.withColumnRenamed("node", "set").join(first.select("set", "doc_id", "size", "digest"), "set"), "clusters")
         full = _full_sets(docs, clusters)
         if usable.groupBy("doc_id").count().where("count > 1").limit(1).count():
             full = full.dropDuplicates(["set"])
-        exact = scratch.store(_compare(full, "root", "shingles", _exact_links, "a bigint, b bigint, links bigint"), "exact")
+        exact = scratch.store(_dealt(full, "root", "shingles", BLOCK).mapInArrow(_exact_links, "a bigint, b bigint, links bigint"), "exact")
         classes = connected_components(exact.select("a", "b"), scratch, "exact")
         links = exact.groupBy(F.col("a").alias("set")).agg(F.sum("links").alias("n_links"))
         named = sets.join(classes.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))

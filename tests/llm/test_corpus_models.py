@@ -79,6 +79,7 @@ def test_blocks_find_the_same_links_as_one_piece(make_documents, monkeypatch):
     docs = make_documents([(i, " ".join([*base[:i], f"new{i}", *base[i:]])) for i in range(60)])
     whole = {tuple(r) for r in near_duplicates.near_duplicate_classes(docs).collect()}
     monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    monkeypatch.setattr(near_duplicates, "BUCKET", 9)
     assert {tuple(r) for r in near_duplicates.near_duplicate_classes(docs).collect()} == whole
     assert {r[1] for r in whole} == {0} and {r[2] for r in whole} == {59}
 
