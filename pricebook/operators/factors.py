@@ -87,12 +87,3 @@ def annuity_factors(df: DataFrame) -> DataFrame:
             "db5": F.when(alive, waived / dx * _growth(F.lit(0.5))),
         }
     )
-
-
-# Stored layout of the factor table, after ``basis_id``.
-FACTOR_COLUMNS = (
-    "age_buy", "nursing_age", "sex", "t_age", "ppp", "bpp", "interest_rate", "sa",
-    "policy_year", "age", "qx", "kx", "qx_d", "qx_ci", "dx_d", "dx_ci", "lx", "lx_d", "cx",
-    "cx_", "ci_cx", "ci_cx_", "dx", "dx_d_", "ppp_", "bpp_", "expense", "db1", "db2_factor",
-    "db2", "db3", "db4", "db5",
-)

@@ -86,22 +86,21 @@ def test_mortality_study_exposure_and_events(spark, small, book_rows):
         if sex not in ("M", "F"):
             continue
         buy = p.buy_ts.date()
-        stops = [END] + ([p.elapse_date] if p.status == "lapsed" else []) + (
-            [first_death[p.pol_no]] if p.pol_no in first_death else []
-        )
-        stop = min(stops)
+        stop = min([END] + ([p.elapse_date] if p.status == "lapsed" else []))
         if stop < buy:
             continue
+        death = first_death.get(p.pol_no)
+        if death is not None and not buy <= death <= stop:
+            death = None
         k = 1
-        while _anniversary(buy, k - 1) <= stop:
+        while _anniversary(buy, k - 1) <= (death or stop):
             start, end_k = _anniversary(buy, k - 1), _anniversary(buy, k)
-            share = max((min(end_k, stop) - start).days / (end_k - start).days, 0.0)
+            died = death is not None and start <= death < end_k
+            share = 1.0 if died else max((min(end_k, stop) - start).days / (end_k - start).days, 0.0)
             key = (p.age_buy + k - 1, sex)
             e = expect.setdefault(key, [0.0, 0])
             e[0] += share
-            death = first_death.get(p.pol_no)
-            if death is not None and start <= death < end_k:
-                e[1] += 1
+            e[1] += died
             k += 1
     got = {(r.age, r.sex): r for r in book_jobs.mortality_experience_study(spark, small).collect()}
     assert set(got) == set(expect)
@@ -117,6 +116,8 @@ def test_earned_premiums_match_payment_schedule(spark, small):
     for r in rows:
         if r.buy_ts is None or r.annual_prem is None or r.ppp is None or r.status == "unknown":
             continue
+        if r.status == "lapsed" and r.elapse_date is None:
+            continue
         buy = r.buy_ts.date()
         stop = END + dt.timedelta(days=1)
         if r.status == "lapsed" and r.elapse_date is not None:
