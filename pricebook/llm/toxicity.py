@@ -29,6 +29,8 @@ OFFENDING = 0.5
 
 _SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s|$)|(?=\n)|$)")
 _FOUND = "array<struct<start:int,end:int,score:double>>"
+# Text handled at a time; every sentence and word of it takes part in several arrays.
+TEXT_BYTES = 2 << 20
 
 
 def features(word: str) -> list[str]:
@@ -118,7 +120,7 @@ def train(docs: DataFrame, labels: DataFrame) -> SentenceModel:
 
 def _feature_counts(batches):
     """Clean and toxic documents that hold each feature, per slice."""
-    for rows in slices(batches):
+    for rows in slices(batches, size=TEXT_BYTES):
         words, _ = sentences(texts_of(rows))
         numbers: dict[str, int] = {}
         of_word = [[numbers.setdefault(f, len(numbers)) for f in features(w)] for w in words.vocabulary]
@@ -147,7 +149,7 @@ def _bags(names: list[str]):
     index = {name: i for i, name in enumerate(names)}
 
     def bags(batches):
-        for rows in slices(batches):
+        for rows in slices(batches, size=TEXT_BYTES):
             words, starts = sentences(texts_of(rows))
             held = [[index[f] for f in features(w) if f in index] for w in words.vocabulary]
             some = np.fromiter(map(bool, held), bool, len(held))
@@ -210,7 +212,7 @@ def score_documents(docs: DataFrame, model: SentenceModel, locate: bool = True)
     kept = [c for c in docs.columns if c not in ("score", "offending")]
 
     def score(batches):
-        for rows in slices(batches):
+        for rows in slices(batches, size=TEXT_BYTES):
             texts = texts_of(rows)
             scores = shared.value.document_scores(texts)
             found = [
