@@ -8,6 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from pricebook.operators import premium
 from pricebook.plans import pricing_jobs, warehouse_jobs
 from pricebook.sources.warehouse import Warehouse
 from pricebook.sources.tables import read_table
@@ -76,13 +77,15 @@ def test_restart_after_a_stop_and_with_other_inputs(spark, small, medium, wareho
 
 def test_premium_upsert_replaces_only_batch_bases(spark, medium, warehouse):
     basis = read_table(spark, medium, "pricing_basis")
-    stored = rows(warehouse_jobs.premium_upsert(spark, medium, warehouse=warehouse))
+    stored = rows(warehouse_jobs.pricing_run(spark, medium, warehouse))
     # Made-up change: basis 1 at a higher interest rate; basis 2 made invalid.
     batch = basis.where(F.col("basis_id").isin(1, 2)).withColumn(
         "interest_rate", F.when(F.col("basis_id") == 1, F.col("interest_rate") + 0.01).cast("decimal(6,4)")
     )
     merged = warehouse_jobs.premium_upsert(spark, medium, batch=batch, warehouse=warehouse)
     after = rows(merged)
+    solved = premium.level_premium(premium.present_values(warehouse.read("dw", "prem_src")))
+    assert rows(premium.stored_premiums(solved)) == rows(spark.table("dw.prem_std")) == after
     untouched = [r for r in stored if r[0] not in ("1", "2")]
     assert [r for r in after if r[0] not in ("1", "2")] == untouched
     assert not [r for r in after if r[0] == "2"]
