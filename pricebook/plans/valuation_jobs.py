@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.operators import book, lapse_model, valuation
+from pricebook.operators import book, book_values, lapse_model, premium, valuation
 from pricebook.plans.pricing import PricingInputs
 from pricebook.sources.tables import Tables
 from pricebook.sources.warehouse import Warehouse
@@ -24,14 +24,22 @@ def shocked_basis_pricing(spark: SparkSession, root: str) -> DataFrame:
     return valuation.shocked_basis_pricing(_inputs(spark, root))
 
 
-def cash_value_factors(spark: SparkSession, root: str) -> DataFrame:
-    """Cash values per cell-year at each basis's cash-value interest rate."""
-    return valuation.cash_value_factors(_inputs(spark, root))
+def _standard_inputs(spark: SparkSession, root: str) -> PricingInputs:
+    """Pricing inputs with the standard assumption set alone."""
+    inputs = _inputs(spark, root)
+    return inputs.with_basis(inputs.basis.where(F.col("basis_id") == valuation.STANDARD_BASIS))
 
 
-def cash_value_premium(spark: SparkSession, root: str) -> DataFrame:
-    """Gross premium per cell on the cash-value basis."""
-    return valuation.cash_value_premium(_inputs(spark, root))
+def cash_value_factors(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Cash values per cell-year at each basis's cash-value interest rate, stored as ``cv_src``."""
+    wh = warehouse or Warehouse(spark)
+    return wh.write(valuation.cash_value_factors(_inputs(spark, root)), wh.warehouse_db, "cv_src")
+
+
+def cash_value_premium(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Gross premium per cell on the cash-value basis, stored as ``prem_cv``."""
+    wh = warehouse or Warehouse(spark)
+    return wh.write(valuation.cash_value_premium(_inputs(spark, root)), wh.warehouse_db, "prem_cv")
 
 
 def cash_value_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -42,9 +50,49 @@ def cash_value_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def reserve_table(spark: SparkSession, root: str) -> DataFrame:
-    """Net-premium and modified reserves per cell-year."""
-    return valuation.reserve_table(_inputs(spark, root))
+def reserve_table(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Net-premium and modified reserves per cell-year, stored as ``rsv_src``."""
+    wh = warehouse or Warehouse(spark)
+    return wh.write(valuation.reserve_table(_inputs(spark, root)), wh.warehouse_db, "rsv_src")
+
+
+def _valued_policies(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return book_values.valued_policies(
+        book.policy_clean(t.policy_benefit), book.client_clean(t.policy_client), t.policy_cover,
+        book.claim_clean(t.claim_info), valuation.reserve_table(_standard_inputs(spark, root)),
+    )
+
+
+def book_reserve_valuation(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Reserves of the policies in force at the end of 2024, by product and sale year.
+
+    Stores one row per valued policy as ``policy_reserves`` and the others, with the reason, as
+    ``unvalued_policies``.
+    """
+    wh = warehouse or Warehouse(spark)
+    valued = wh.materialize(_valued_policies(spark, root))
+    ok = F.col("reason").isNull()
+    wh.write(valued.where(ok).drop("reason"), wh.warehouse_db, "policy_reserves", fmt="parquet")
+    wh.write(valued.where(~ok).drop("reserve"), wh.warehouse_db, "unvalued_policies", fmt="parquet")
+    return book_values.reserves_by_sale_year(valued)
+
+
+def book_cash_flow_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Expected premiums, expenses and benefits of the book in force, per future year and product."""
+    factors = _standard_inputs(spark, root).factor_table()
+    prices = premium.level_premium(premium.present_values(factors), keep=("sa",))
+    return book_values.cash_flows(_valued_policies(spark, root), factors, prices)
+
+
+def surrender_values(spark: SparkSession, root: str) -> DataFrame:
+    """Cash value due to the customer of each surrendered policy."""
+    t = Tables(spark, root)
+    return book_values.surrender_values(
+        book.surrender_clean(t.policy_surrender), book.policy_clean(t.policy_benefit),
+        book.client_clean(t.policy_client), t.policy_cover,
+        valuation.cash_value_factors(_standard_inputs(spark, root)),
+    )
 
 
 def new_business_value(spark: SparkSession, root: str) -> DataFrame:

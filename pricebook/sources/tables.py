@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from pricebook.schemas import RAW_SCHEMAS
 
@@ -73,15 +74,49 @@ class Tables:
         return read_table(self.spark, self.root, name)
 
 
+# In delivered text a backslash and one of these letters stand for the character; a doubled
+# backslash for itself.
+ESCAPES = {"t": "\t", "n": "\n", "r": "\r"}
+NULL_FIELD = "\\N"
+
+
+def delivered_schema(name: str) -> StructType:
+    """Columns of table ``name`` in a text delivery: quotes arrive for one basis, without its id."""
+    fields = RAW_SCHEMAS[name].fields
+    return StructType([f for f in fields if not (name == "prem_std_real" and f.name == "basis_id")])
+
+
+def write_delimited(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headerless tab-delimited text, one line per row, as :func:`load_delimited` reads it."""
+    def field(column: str) -> Column:
+        text = F.replace(F.col(column).cast("string"), F.lit("\\"), F.lit("\\\\"))
+        for letter, character in ESCAPES.items():
+            text = F.replace(text, F.lit(character), F.lit("\\" + letter))
+        return F.coalesce(text, F.lit(NULL_FIELD))
+
+    df.select(F.concat_ws("\t", *[field(c) for c in df.columns]).alias("value")).write.mode("overwrite").text(path)
+
+
+def _unescaped(field: Column) -> Column:
+    """Text of a field. Between doubled backslashes, every backslash starts an escape."""
+    def plain(part: Column) -> Column:
+        for letter, character in ESCAPES.items():
+            part = F.replace(part, F.lit("\\" + letter), F.lit(character))
+        return part
+
+    return F.array_join(F.transform(F.split(field, r"\\\\", -1), plain), "\\")
+
+
 def load_delimited(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read a headerless tab-delimited file with the declared schema of raw table ``name``.
+    """Read a headerless tab-delimited file with the delivered columns of raw table ``name``.
 
     ``\\N`` is NULL, a field that does not parse as its type is NULL, a short row is padded with
-    NULLs, extra fields are ignored and quotes are ordinary characters.
+    NULLs, extra fields are ignored, quotes are ordinary characters, and empty text stays empty.
     """
-    schema = RAW_SCHEMAS[name]
-    return (
-        spark.read.schema(schema)
-        .options(sep="\t", header="false", nullValue="\\N", quote="", escape="", mode="PERMISSIVE")
-        .csv(path)
-    )
+    fields = F.split("value", "\t", -1)
+    columns = []
+    for i, f in enumerate(delivered_schema(name).fields):
+        raw = F.get(fields, F.lit(i))
+        text = F.when(raw != NULL_FIELD, _unescaped(raw))
+        columns.append((text if isinstance(f.dataType, StringType) else text.try_cast(f.dataType)).alias(f.name))
+    return spark.read.option("lineSep", "\n").text(path).select(*columns)

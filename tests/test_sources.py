@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pricebook.operators.audit import differing_rows
 from pricebook.schemas import RAW_SCHEMAS
-from pricebook.sources.tables import load_delimited, read_table
+from pricebook.sources.tables import load_delimited, read_table, write_delimited
 
 
 def test_delimited_text_edge_cases(spark, tmp_path):
@@ -33,3 +34,15 @@ def test_read_table_applies_declared_types(spark, small):
         df = read_table(spark, small, name)
         assert [f.name for f in df.schema.fields] == [f.name for f in schema.fields]
         assert [f.dataType for f in df.schema.fields] == [f.dataType for f in schema.fields]
+
+
+def test_text_delivery_round_trip(spark, tmp_path):
+    # Made-up names with every character that needs an escape, empty text, blanks, NULL and its marker.
+    names = ["a\tb", "a\nb", "a\r\nb", "\\", "\\t", "\\\\n\\", "\\N", "", " x ", '"', None, "中"]
+    rows = [(i, n, n, None) for i, n in enumerate(names)] * 2
+    df = spark.createDataFrame(rows, RAW_SCHEMAS["area"])
+    write_delimited(df, str(tmp_path / "area"))
+    loaded = load_delimited(spark, "area", str(tmp_path / "area"))
+    assert loaded.schema == df.schema
+    assert differing_rows(df, loaded).first().differing == 0
+    assert differing_rows(df, loaded.distinct()).first().differing == len(names)
