@@ -3,7 +3,8 @@
 A vector is represented by the order of its nearest pivots. Vectors that see the pivots in a
 similar order lie close together, so an inverted file per pivot, holding the vectors that
 rank it and where, yields the footrule distance between orders without touching the vectors.
-The closest share of each block is then ranked by the exact inner product.
+The closest share of each block is compared first. What it finds rules out whole cells of
+vectors around a pivot; all others are compared too, so the result is exact.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from pricebook.llm.storage import Scratch
 
 PIVOTS = 128
-# Pivots in a vector's order, and the share of a block that is ranked exactly. On random unit
-# vectors of 64 dimensions these find over nine tenths of the true neighbours.
+# Vectors that the pivots are chosen from.
+SAMPLE = 4096
+# Pivots in a vector's order, and the share of a block that is compared first. Both decide only
+# how soon good neighbours are found, never which ones.
 ORDER = 64
 SHARE = 0.2
 BLOCK = 8192
@@ -49,6 +52,17 @@ def _orders(vectors: np.ndarray, pivots: np.ndarray, longest: float) -> np.ndarr
     return np.argsort(-near, axis=1, kind="stable")[:, : min(ORDER, len(pivots))].astype(np.int16)
 
 
+def _far_apart(vectors: np.ndarray) -> np.ndarray:
+    """Up to ``PIVOTS`` different rows, each the farthest from those before it."""
+    chosen, apart = [0], np.full(len(vectors), np.inf)
+    while len(chosen) < PIVOTS:
+        apart = np.minimum(apart, ((vectors - vectors[chosen[-1]]) ** 2).sum(axis=1))
+        if not apart.max() > 0:
+            break
+        chosen.append(int(apart.argmax()))
+    return vectors[chosen]
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame:
     """The ``count`` nearest vectors of each query by inner product: query_id, rank, vec_id, score.
 
@@ -67,8 +81,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame:
         if not total or not (asking := asked.count()):
             return scratch.result(_empty(vectors))
         longest = math.sqrt(size)
-        drawn = thin.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).toArrow()
-        pivots = _matrix(drawn["vector"]).astype(float)
+        drawn = thin.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()
+        pivots = _far_apart(_matrix(drawn["vector"]).astype(float))
         pivots = np.column_stack((pivots, np.sqrt(np.maximum(longest**2 - (pivots**2).sum(1), 0.0))))
 
         def order(batches):
@@ -109,11 +123,11 @@ def _empty(vectors: DataFrame) -> DataFrame:
 
 
 def _search_block(found: pa.Table, wanted: pa.Table, count: int) -> pa.Table:
-    """Nearest vectors of one block for each query, by footrule distance, then exactly."""
+    """Nearest vectors of one block for each query: the closest by footrule distance, then all that may beat them."""
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     if found.num_rows and wanted.num_rows:
         found = found.sort_by("id")
-        ids, vectors = found["id"].to_numpy(), _matrix(found["vector"])
+        ids, vectors = found["id"].to_numpy(), _matrix(found["vector"]).astype(np.float64)
         orders = _matrix(found["pivots"]).astype(np.int64)
         width = orders.shape[1]
         closeness = np.tile(np.arange(width, 0, -1, dtype=np.int16), len(ids))
@@ -121,7 +135,8 @@ def _search_block(found: pa.Table, wanted: pa.Table, count: int) -> pa.Table:
         cuts = np.searchsorted(orders.ravel()[by_pivot], np.arange(PIVOTS + 1))
         files = [(by_pivot[a:b] // width, closeness[by_pivot[a:b]]) for a, b in zip(cuts, cuts[1:])]
         tried = min(len(ids), max(math.ceil(SHARE * len(ids)), 4 * count))
-        exact = vectors.astype(np.float64)
+        cell, centres, radii = _cells(vectors, orders[:, 0])
+        longest = math.sqrt((vectors**2).sum(axis=1).max())
         asked = _matrix(wanted["vector"]).astype(np.float64)
         for query, vector, order in zip(wanted["id"].to_pylist(), asked, _matrix(wanted["pivots"]).tolist()):
             shared = np.zeros(len(ids), np.int16)
@@ -130,12 +145,36 @@ def _search_block(found: pa.Table, wanted: pa.Table, count: int) -> pa.Table:
                 shared[posted] += np.minimum(close, np.int16(width - place))
             near = np.argsort(-shared, kind="stable")[:tried]
             near = near[ids[near] != query]
-            rough = vectors[near] @ vector.astype(vectors.dtype)
-            if len(near) > count:
-                least = np.partition(rough, -count)[-count]
-                near = near[rough >= least - 1e-4 * max(1.0, abs(float(least)))]
-            scores = (exact[near] * vector).sum(axis=1)
+            length = math.sqrt((vector**2).sum())
+            # Sums in another order may differ by this much.
+            slack = 1e-12 * length * longest
+            least = _least(vectors[near] @ vector, count) - slack
+            open_cells = centres @ vector + radii * length >= least - slack
+            near = np.flatnonzero(open_cells[cell] & (ids != query))
+            rough = vectors[near] @ vector
+            near = near[rough >= _least(rough, count) - slack]
+            scores = (vectors[near] * vector).sum(axis=1)
             top = np.lexsort((ids[near], -scores))[:count]
             out.append((np.full(len(top), query), ids[near][top], scores[top]))
     columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
     return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, columns))))
+
+
+def _cells(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cell of each vector by its nearest pivot, and the centre and radius of each cell.
+
+    No vector of a cell has a larger inner product with a query than the centre has, plus the
+    radius times the length of the query.
+    """
+    _, cell = np.unique(pivots, return_inverse=True)
+    centres = np.zeros((cell.max() + 1, vectors.shape[1]))
+    np.add.at(centres, cell, vectors)
+    centres /= np.bincount(cell)[:, None]
+    radii = np.zeros(len(centres))
+    np.maximum.at(radii, cell, np.sqrt(((vectors - centres[cell]) ** 2).sum(axis=1)))
+    return cell, centres, radii
+
+
+def _least(scores: np.ndarray, count: int) -> float:
+    """The score that the ``count`` best reach; without so many, none is too low."""
+    return float(np.partition(scores, -count)[-count]) if len(scores) >= count else -math.inf

@@ -140,6 +140,23 @@ def test_nearest_vectors_reach_nine_tenths_of_brute_force(spark):
     assert vector_search.nearest(table.limit(0), table, 5).count() == 0
 
 
+def test_nearest_vectors_are_exact_on_a_small_table_and_with_a_hot_group(spark):
+    """A third of the larger table lies near one vector."""
+    draw = np.random.default_rng(6)
+    small, hot = draw.normal(size=(500, 64)), draw.normal(size=(3000, 64))
+    hot[::3] = hot[0] + 0.05 * draw.normal(size=(1000, 64))
+    for vectors in (small, hot):
+        vectors /= np.sqrt((vectors**2).sum(1, keepdims=True))
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id bigint, vector array<double>")
+        got: dict[int, list] = {}
+        for r in vector_search.nearest(table, table.where("id % 20 = 0"), 20).orderBy("query_id", "rank").collect():
+            got.setdefault(r.query_id, []).append(r.vec_id)
+        assert len(got) == len(vectors) // 20
+        for query, found in got.items():
+            scores = (vectors * vectors[query]).sum(1)
+            assert found == [i for i in np.lexsort((np.arange(len(vectors)), -scores)) if i != query][:20]
+
+
 def test_language_model_beats_single_words_on_unseen_texts(spark, make_documents, odd_texts, monkeypatch):
     """Made-up language: words of two kinds take turns.
 
