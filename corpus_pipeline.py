@@ -38,12 +38,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near-duplicates: the one with the smallest key."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    copies = classes.where("doc_id <> class_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    repeated = classes.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
+    """One row of each class of near-duplicates: the one with the smallest key.
+
+    Rows are told apart by their key and a hash of their text, so different texts that share a
+    key are judged one by one. Rows without a key all stay.
+    """
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    keyed = docs.select("*", row.alias("_row"))
+    classes = near_duplicates.near_duplicate_classes(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    copies = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_row")).distinct()
+    kept = keyed.join(copies, "_row", "left_anti")
+    if classes.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").limit(1).count():
+        apart = F.when(F.col("_row").isNull(), F.monotonically_increasing_id())
+        kept = kept.withColumn("_apart", apart).dropDuplicates(["_row", "_apart"])
+    return kept.select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

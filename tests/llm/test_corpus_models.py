@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from pricebook.llm import class_language_model, near_duplicates, personal_data, toxicity, vector_search
 
 
@@ -84,6 +85,18 @@ def test_blocks_find_the_same_links_as_one_piece(make_documents, monkeypatch):
     assert {r[1] for r in whole} == {0} and {r[2] for r in whole} == {59}
 
 
+def test_one_row_of_each_class_stays_when_rows_share_a_key(spark, make_documents):
+    """Key 7 holds a near copy of document 1, texts of its own, and two near copies of each other."""
+    texts = [" ".join(words_of(seed, 200, 5000)) for seed in range(6)]
+    own = [(7, text) for text in texts[1:4]]
+    near = [(7, f"{texts[4]} one"), (7, f"{texts[4]} two")]
+    keyless = [(None, texts[5]), (None, texts[5])]
+    docs = make_documents([(1, texts[0]), (7, f"{texts[0]} more"), *own, own[0], *near, *keyless])
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert len([row for row in kept if row in near]) == 1
+    assert Counter(row for row in kept if row not in near) == Counter([(1, texts[0]), *own, *keyless])
+
+
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
 
