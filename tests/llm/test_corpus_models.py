@@ -195,3 +195,23 @@ def test_language_model_beats_single_words_on_unseen_texts(spark, make_documents
         assert got[key].train_tokens == total and abs(got[key].base_score - base) < 1e-8
     unseen = [r for k, r in got.items() if k and k >= 300]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 7 * len(unseen)
+
+
+def test_rare_words_have_classes_of_their_own(spark, make_documents, monkeypatch):
+    """Made-up language: words of two kinds take turns, and only half of them are frequent.
+
+    With a class for every word, nearly all of the log10(2) a word can be gained, 15 in all.
+    """
+    monkeypatch.setattr(class_language_model, "CLUSTERED", 20)
+    monkeypatch.setattr(class_language_model, "SHIPPED", 40)
+    monkeypatch.setattr(class_language_model, "CLASSES", 2)
+    draw = np.random.default_rng(5)
+    texts = [(i + 100, " ".join(f"{'ab'[k % 2]}{n}" for k, n in enumerate(draw.integers(0, 40, 50)))) for i in range(300)]
+    docs = make_documents(texts)
+    known = docs.where("doc_id < 300").checkpoint()
+    counts = class_language_model.count_words(known).checkpoint()
+    model = class_language_model.train(known, counts)
+    assert model.transitions.sum() == model.class_tokens.sum() == model.tokens
+    assert model.class_words.sum() == model.words == 81
+    unseen = class_language_model.score(docs.where("doc_id >= 300"), model, counts).collect()
+    assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 13 * len(unseen)
