@@ -110,9 +110,12 @@ def eligible_cells(bases: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 
 def spread_cells(
-    cells: DataFrame, partitions: int | None = None, bases: DataFrame | None = None
+    cells: DataFrame,
+    partitions: int | None = None,
+    bases: DataFrame | None = None,
+    key: tuple[str, ...] = CELL_KEY,
 ) -> DataFrame:
-    """Hash-partition cells on the cell key, sized for the rows they expand to.
+    """Hash-partition cells on the cell key or a part of it, sized for the rows they expand to.
 
     The count is explicit: adaptive execution would otherwise merge the small cell table
     into one partition before each cell grows into up to 88 policy years. Without one, it is
@@ -123,7 +126,7 @@ def spread_cells(
         spark = cells.sparkSession
         n_cells = bases.count() * CELLS_PER_BASIS if bases is not None else cells.count()
         partitions = partitions_for_rows(spark, n_cells * YEARS_PER_CELL_ESTIMATE)
-    return cells.repartition(partitions, *CELL_KEY)
+    return cells.repartition(partitions, *key)
 
 
 def policy_years(cells: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ premium aggregation all reuse that one partitioning.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,7 @@ class PricingInputs:
     expenses: DataFrame
     partitions: int | None = None
     cell_filter: Column | None = None
+    spread: tuple[str, ...] = CELL_KEY
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, **kw) -> "PricingInputs":
@@ -50,9 +51,19 @@ class PricingInputs:
         return cls(t.pricing_basis, t.mort_10_13, t.dd_table, t.pre_add_exp_ratio, **kw)
 
     def with_basis(self, basis: DataFrame) -> "PricingInputs":
-        return PricingInputs(
-            basis, self.mortality, self.morbidity, self.expenses, self.partitions, self.cell_filter
-        )
+        return replace(self, basis=basis)
+
+    def by_set(self, partitions: int | None = None) -> "PricingInputs":
+        """The same inputs with all cells of a set in one partition, as bucketed tables store them.
+
+        Without a number, there are as many partitions as the expanded rows need, but at most one
+        for each set.
+        """
+        if partitions is None:
+            sets = self.basis.count()
+            rows = sets * grid.CELLS_PER_BASIS * grid.YEARS_PER_CELL_ESTIMATE
+            partitions = max(1, min(sets, session.partitions_for_rows(self.basis.sparkSession, rows)))
+        return replace(self, partitions=partitions, spread=("basis_id",))
 
     # ------------------------------------------------------------- stages
     def bases(self) -> DataFrame:
@@ -66,7 +77,7 @@ class PricingInputs:
         return cells
 
     def years(self) -> DataFrame:
-        return grid.policy_years(grid.spread_cells(self.cells(), self.partitions, bases=self.basis))
+        return grid.policy_years(grid.spread_cells(self.cells(), self.partitions, self.basis, self.spread))
 
     def cohort_years(self) -> DataFrame:
         """Rates and projected lives per distinct cohort and policy year.

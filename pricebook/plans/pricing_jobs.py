@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.operators import audit, grid, premium, rates
+from pricebook.plans.price_store import PriceStore
 from pricebook.plans.pricing import PricingInputs, cell_columns
 from pricebook.schemas import CELL_KEY
 from pricebook.sources.tables import Tables
-from pricebook.sources.warehouse import Warehouse, drop_basis_if_single
+from pricebook.sources.warehouse import Warehouse
 
 D12 = "decimal(17,12)"
 
@@ -72,8 +73,8 @@ def survivors(spark: SparkSession, root: str) -> DataFrame:
 
 def decrements(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Healthy lives and their exits per cell-year; stores the cohort stage ``prem_src5``."""
-    wh = warehouse or Warehouse(spark)
-    stage = wh.write(_inputs(spark, root).cohorts(), wh.warehouse_db, "prem_src5", fmt="parquet")
+    inputs = _inputs(spark, root).by_set()
+    stage = PriceStore(warehouse or Warehouse(spark)).cohorts.write(inputs.cohorts(), inputs.partitions).publish()
     return cell_columns(stage, "lx_d", "dx_d", "dx_ci")
 
 
@@ -112,9 +113,8 @@ def premium_waiver(spark: SparkSession, root: str) -> DataFrame:
 
 def factor_table(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build and overwrite the stored factor table ``prem_src`` for every valid basis."""
-    wh = warehouse or Warehouse(spark)
-    wh.create_layers()
-    return wh.write(_inputs(spark, root).factor_table(), wh.warehouse_db, "prem_src")
+    inputs = _inputs(spark, root).by_set()
+    return PriceStore(warehouse or Warehouse(spark)).factors.write(inputs.factor_table(), inputs.partitions).publish()
 
 
 def present_values(spark: SparkSession, root: str) -> DataFrame:
@@ -128,12 +128,9 @@ def level_premium(spark: SparkSession, root: str) -> DataFrame:
 
 
 def premium_table(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Premiums from the stored factor table, overwritten into ``prem_std``."""
-    wh = warehouse or Warehouse(spark)
-    stored_factors = factor_table(spark, root, wh)
-    stored = premium.stored_premiums(premium.level_premium(premium.present_values(stored_factors)))
-    wh.write(drop_basis_if_single(stored), wh.warehouse_db, "prem_std")
-    return stored
+    """Store the factors of every valid basis and the premiums solved from them, ``prem_std``."""
+    inputs = _inputs(spark, root).by_set()
+    return PriceStore(warehouse or Warehouse(spark)).replace(inputs.factor_table(), inputs.partitions)
 
 
 def unfundable_cells(spark: SparkSession, root: str) -> DataFrame:

@@ -65,9 +65,8 @@ def claim_batch_handler(state: StreamState):
             seen = _in_years(state.read("claims"), years).where(F.col("epoch") != F.lit(epoch))
             fresh = _null_safe(fresh, seen, book.CLAIM_KEY, "left_anti")
         fresh = wh.materialize(fresh)
-        wh.write(
-            fresh.withColumn("epoch", F.lit(epoch).cast("bigint")), db, "claims", fmt="parquet",
-            partition_by=("claim_year", "epoch"), dynamic=True,
+        wh.write_partitions(
+            fresh.withColumn("epoch", F.lit(epoch).cast("bigint")), db, "claims", ("claim_year", "epoch")
         )
         touched = fresh.select(*DAY_KEY).distinct()
         stored = _in_years(state.read("claims"), years).drop("epoch", "claim_year")

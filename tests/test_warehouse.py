@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from pricebook.operators import premium
 from pricebook.plans import pricing_jobs, warehouse_jobs
-from pricebook.sources.warehouse import Warehouse
+from pricebook.plans.price_store import PriceStore
+from pricebook.sources.buckets import BucketedTable
+from pricebook.sources.warehouse import ConcurrentWriteError, Warehouse
 from pricebook.sources.tables import read_table
 
 
@@ -30,11 +32,11 @@ def test_raw_load_is_idempotent(spark, small, warehouse):
 
 def test_pricing_run_twice_gives_identical_tables(spark, small, warehouse):
     a = rows(warehouse_jobs.pricing_run(spark, small, warehouse))
-    factors_a = warehouse.read("dw", "prem_src").count()
+    factors_a = spark.table("dw.prem_src").count()
     b = rows(warehouse_jobs.pricing_run(spark, small, warehouse))
     assert a == b and len(a) == 274
-    assert warehouse.read("dw", "prem_src").count() == factors_a == 19338
-    assert warehouse.read("dw", "prem_std").columns == ["age_buy", "sex", "ppp", "bpp", "prem"]
+    assert spark.table("dw.prem_src").count() == factors_a == 19338
+    assert spark.table("dw.prem_std").columns == ["age_buy", "sex", "ppp", "bpp", "prem"]
     assert rows(pricing_jobs.premium_table(spark, small, warehouse)) == a
 
 
@@ -61,18 +63,18 @@ def test_restart_prices_each_basis_once(spark, medium, warehouse):
     assert all(r[1] == "274" and r[2] == "19338" for r in full)
 
 
-def test_restart_after_a_stop_and_with_other_inputs(spark, small, medium, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouse_jobs, "BASES_PER_CHUNK", 4)
-    stopped = warehouse_jobs.pricing_restart(spark, medium, warehouse, stop_after=1).count()
+def test_restart_after_a_stop_and_with_other_inputs(spark, small, medium, warehouse, tmp_path):
+    stopped = warehouse_jobs.pricing_restart(spark, medium, warehouse, stop_after=1, sets_per_chunk=4).count()
     assert 0 < stopped < 10
     assert len(rows(warehouse_jobs.pricing_restart(spark, small, warehouse))) == 1
     assert spark.table("dw.prem_std").columns[0] == "age_buy"
-    complete = rows(warehouse_jobs.pricing_restart(spark, medium, warehouse))
+    complete = rows(warehouse_jobs.pricing_restart(spark, medium, warehouse, sets_per_chunk=4))
     whole = Warehouse(spark, str(tmp_path / "whole"))
     prices = rows(warehouse_jobs.pricing_run(spark, medium, whole))
     assert len(complete) == len({r[0] for r in prices})
-    assert rows(warehouse.read("dw", "prem_std_by_basis")) == prices
-    assert rows(warehouse.read("dw", "prem_src")) == rows(whole.read("dw", "prem_src"))
+    restarted, uninterrupted = PriceStore(warehouse), PriceStore(whole)
+    assert rows(restarted.premiums.read()) == prices
+    assert rows(restarted.factors.read()) == rows(uninterrupted.factors.read())
 
 
 def test_premium_upsert_replaces_only_batch_bases(spark, medium, warehouse):
@@ -84,7 +86,7 @@ def test_premium_upsert_replaces_only_batch_bases(spark, medium, warehouse):
     )
     merged = warehouse_jobs.premium_upsert(spark, medium, batch=batch, warehouse=warehouse)
     after = rows(merged)
-    solved = premium.level_premium(premium.present_values(warehouse.read("dw", "prem_src")))
+    solved = premium.level_premium(premium.present_values(spark.table("dw.prem_src")))
     assert rows(premium.stored_premiums(solved)) == rows(spark.table("dw.prem_std")) == after
     untouched = [r for r in stored if r[0] not in ("1", "2")]
     assert [r for r in after if r[0] not in ("1", "2")] == untouched
@@ -92,3 +94,64 @@ def test_premium_upsert_replaces_only_batch_bases(spark, medium, warehouse):
     assert {r for r in after if r[0] == "1"} != {r for r in stored if r[0] == "1"}
     assert merged.groupBy("basis_id", "age_buy", "sex", "ppp").count().where("count > 1").count() == 0
     assert rows(warehouse_jobs.premium_upsert(spark, medium, batch=batch, warehouse=warehouse)) == after
+
+
+def test_upsert_keeps_the_sets_of_the_premium_table_and_rewrites_one_bucket(spark, medium, warehouse):
+    before = pricing_jobs.premium_table(spark, medium, warehouse)
+    prices = rows(before)
+    store = PriceStore(warehouse)
+    folders = warehouse.current("dw", "prem_src")["folders"]
+    batch = read_table(spark, medium, "pricing_basis").where("basis_id = 3").withColumn(
+        "interest_rate", F.lit(0.03).cast("decimal(6,4)")
+    )
+    after = rows(warehouse_jobs.premium_upsert(spark, medium, batch, warehouse))
+    assert [r for r in after if r[0] != "3"] == [r for r in prices if r[0] != "3"]
+    assert len(after) == len(prices) and after != prices
+    changed = warehouse.current("dw", "prem_src")["folders"]
+    assert len(folders) > 2 and sum(folders[k] != changed[k] for k in folders) == 1
+    # The result returned before the merge still reads its own version.
+    assert rows(before) == prices
+    assert rows(store.checked().drop("interest_rate")) == rows(store.premiums.read().drop("bpp"))
+
+
+def test_stored_factors_are_summed_without_a_shuffle(spark, medium, warehouse):
+    pricing_jobs.factor_table(spark, medium, warehouse)
+    solved = premium.level_premium(premium.present_values(spark.table("dw.prem_src")))
+    assert "Exchange" not in solved._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_new_catalog_finds_the_current_version(spark, medium, warehouse):
+    prices = rows(pricing_jobs.premium_table(spark, medium, warehouse))
+    for name in ("prem_src", "prem_std"):
+        spark.sql(f"DROP TABLE dw.{warehouse.current('dw', name)['entry']}")
+    assert rows(PriceStore(warehouse).premiums.read()) == prices
+
+
+def test_failed_and_overtaken_writes_leave_the_version_in_force(spark, warehouse):
+    table = BucketedTable(warehouse, "numbers", key="k")
+    ten = spark.range(10).select(F.col("id").alias("k"), F.lit("old").alias("v"))
+    table.write(ten.repartition(4, "k"), 4).publish()
+    broken = ten.withColumn("v", F.when(F.col("k") == 7, F.raise_error(F.lit("broken"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="broken"):
+        table.write(broken, 4)
+    with pytest.raises(Exception, match="broken"):
+        warehouse.write(broken, "dw", "plain")
+    assert not warehouse.exists("dw", "plain")
+    first = table.merge(ten.where("k = 1").withColumn("v", F.lit("new")), ten.where("k in (1, 2)"))
+    second = table.merge(ten.where("k = 3").withColumn("v", F.lit("new")), ten.where("k = 3"))
+    assert {r.v for r in table.read().collect()} == {"old"}
+    first.publish()
+    with pytest.raises(ConcurrentWriteError):
+        second.publish()
+    assert sorted((r.k, r.v) for r in spark.table("dw.numbers").collect()) == [
+        (k, "new" if k == 1 else "old") for k in range(10) if k != 2
+    ]
+
+
+def test_results_stay_readable_after_the_next_run(spark, small, warehouse):
+    first = spark.range(3).toDF("n")
+    stored = warehouse.write(first, "dw", "plain")
+    warehouse.write(first.withColumn("n", F.col("n") * 10), "dw", "plain")
+    assert rows(stored) == rows(first)
+    assert {r.n for r in spark.table("dw.plain").collect()} == {0, 10, 20}
+    assert [v["number"] for v in warehouse.history("dw", "plain")] == [1, 2]
