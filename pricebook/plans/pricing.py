@@ -9,6 +9,7 @@ premium aggregation all reuse that one partitioning.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,13 +57,14 @@ class PricingInputs:
     def by_set(self, partitions: int | None = None) -> "PricingInputs":
         """The same inputs with all cells of a set in one partition, as bucketed tables store them.
 
-        Without a number, there are as many partitions as the expanded rows need, but at most one
-        for each set.
+        Without a number, partitions hold between a tenth and the whole of the rows that one task should
+        get, so that a few per core even out sets that hash to the same one.
         """
         if partitions is None:
-            sets = self.basis.count()
-            rows = sets * grid.CELLS_PER_BASIS * grid.YEARS_PER_CELL_ESTIMATE
-            partitions = max(1, min(sets, session.partitions_for_rows(self.basis.sparkSession, rows)))
+            rows = self.basis.count() * grid.CELLS_PER_BASIS * grid.YEARS_PER_CELL_ESTIMATE
+            full = rows / session.TARGET_ROWS_PER_PARTITION
+            cores = self.basis.sparkSession.sparkContext.defaultParallelism
+            partitions = max(1, math.ceil(max(full, min(10 * full, 4 * cores))))
         return replace(self, partitions=partitions, spread=("basis_id",))
 
     # ------------------------------------------------------------- stages
