@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.operators import book, experience, portfolio, sketches
+from pricebook.operators import book, event_properties, experience, portfolio, sales_levels, sketches, timeline
 from pricebook.operators.audit import STANDARD_BASIS
 from pricebook.plans.pricing import PricingInputs
 from pricebook.sources.tables import Tables
@@ -197,6 +197,29 @@ def illness_experience_study(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# ----------------------------------------------------- customers over time
+def claim_review_file(spark: SparkSession, root: str) -> DataFrame:
+    """Every claim with the customer's last purchase, cover in force that day and recent claims."""
+    t = _t(spark, root)
+    return timeline.claim_review_file(book.policy_clean(t.policy_benefit), t.policy_cover, book.claim_clean(t.claim_info))
+
+
+def customer_cover_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which a customer, once insured, had no policy in force."""
+    return timeline.customer_cover_gaps(book.policy_clean(_t(spark, root).policy_benefit))
+
+
+def new_business_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Policies and distinct customers by province, product and sale year, with all subtotals."""
+    t = _t(spark, root)
+    return sales_levels.new_business_subtotals(book.policy_clean(t.policy_benefit), book.client_clean(t.policy_client))
+
+
+def event_property_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Which JSON properties each type of event carries, of what type, and how much is unreadable."""
+    return event_properties.event_property_profile(_t(spark, root).events)
+
+
 # ---------------------------------------------------------------- sketches
 def approx_clients_by_province(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct customers holding policies, per province."""

@@ -130,9 +130,12 @@ class PricingInputs:
 
         ``cohort_rows`` resumes from a stored cohort stage instead of recomputing it.
         """
+        return rates.expense_loading(self.annuity_rows(cohort_rows), self.expenses)
+
+    def annuity_rows(self, cohort_rows: DataFrame | None = None) -> DataFrame:
+        """Discounted lives, benefit amounts and annuity factors, which no expense table bears on."""
         projected = self.cohorts() if cohort_rows is None else cohort_rows
-        loaded = rates.expense_loading(factors.commutation(projected), self.expenses)
-        return factors.annuity_factors(factors.benefit_factors(loaded))
+        return factors.annuity_factors(factors.benefit_factors(factors.commutation(projected)))
 
     def factor_table(self) -> DataFrame:
         """The stored factor layout: ``basis_id`` then 33 columns cast to their types."""

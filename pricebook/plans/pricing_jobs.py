@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.operators import audit, grid, premium, rates
+from pricebook.operators import audit, factors, grid, implied_rate, premium, rates
 from pricebook.plans.price_store import PriceStore
 from pricebook.plans.pricing import PricingInputs, cell_columns
 from pricebook.schemas import CELL_KEY
@@ -93,21 +93,19 @@ def expense_loading(spark: SparkSession, root: str) -> DataFrame:
 
 def benefit_factors(spark: SparkSession, root: str) -> DataFrame:
     """Per-year benefit amounts per unit sum assured."""
-    from pricebook.operators.factors import benefit_factors as add_benefits
-
-    df = add_benefits(_inputs(spark, root).years())
+    df = factors.benefit_factors(_inputs(spark, root).years())
     return cell_columns(df, "db1", "db2_factor", "db3", "db4")
 
 
 def care_annuity(spark: SparkSession, root: str) -> DataFrame:
     """Value of remaining care payments per unit of in-force life, per cell-year."""
-    df = _inputs(spark, root).factor_rows()
+    df = _inputs(spark, root).annuity_rows()
     return df.select(*CELL_KEY, "policy_year", F.col("db2").cast(D12).alias("db2"))
 
 
 def premium_waiver(spark: SparkSession, root: str) -> DataFrame:
     """Value of future premiums waived after illness, per cell-year (NULL in the last year)."""
-    df = _inputs(spark, root).factor_rows()
+    df = _inputs(spark, root).annuity_rows()
     return df.select(*CELL_KEY, "policy_year", F.col("db5").cast(D12).alias("db5"))
 
 
@@ -200,3 +198,11 @@ def premium_vs_reference_basis(spark: SparkSession, root: str) -> DataFrame:
     """Every basis's premiums relative to the standard basis 0."""
     pv = _inputs(spark, root).present_values()
     return audit.premium_vs_standard(premium.level_premium(pv, keep=("sa",)))
+
+
+def implied_interest_rate(spark: SparkSession, root: str) -> DataFrame:
+    """The interest rate at which the pricing model reproduces each quoted premium, or why none does."""
+    inputs = _inputs(spark, root)
+    years = factors.benefit_factors(rates.expense_loading(inputs.cohorts(), inputs.expenses))
+    quotes = Tables(spark, root).prem_std_real.select(*CELL_KEY, "prem")
+    return implied_rate.implied_interest_rate(quotes, implied_rate.cell_coefficients(years))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from pricebook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Namespace of the single-product warehouse.
+SINGLE_PRODUCT_DB = "insurance_dw"
+
 
 def _inputs(spark: SparkSession, root: str) -> PricingInputs:
     return PricingInputs.from_folder(spark, root)
@@ -33,7 +37,7 @@ def _standard_inputs(spark: SparkSession, root: str) -> PricingInputs:
 def cash_value_factors(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Cash values per cell-year at each basis's cash-value interest rate, stored as ``cv_src``."""
     wh = warehouse or Warehouse(spark)
-    return wh.write(valuation.cash_value_factors(_inputs(spark, root)), wh.warehouse_db, "cv_src")
+    return wh.write(valuation.cash_value_rows(_inputs(spark, root)), wh.warehouse_db, "cv_src")
 
 
 def cash_value_premium(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -53,7 +57,36 @@ def cash_value_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def reserve_table(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Net-premium and modified reserves per cell-year, stored as ``rsv_src``."""
     wh = warehouse or Warehouse(spark)
-    return wh.write(valuation.reserve_table(_inputs(spark, root)), wh.warehouse_db, "rsv_src")
+    return wh.write(valuation.reserve_rows(_inputs(spark, root)), wh.warehouse_db, "rsv_src")
+
+
+def warehouse_build(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store all five result tables of the standard set alone, exactly in their declared layouts.
+
+    They get a namespace of their own. Returns the layout as stored: one row per table and column, with the
+    table's row count.
+    """
+    wh = warehouse or Warehouse(spark, warehouse_db=SINGLE_PRODUCT_DB)
+    inputs = _standard_inputs(spark, root)
+    factors = wh.write(inputs.factor_table().drop("basis_id"), wh.warehouse_db, "prem_src")
+    prices = premium.level_premium(premium.present_values(factors.withColumn("basis_id", F.lit(0))))
+    tables = {
+        "prem_src": factors,
+        "prem_std": premium.stored_premiums(prices),
+        "cv_src": valuation.cash_value_rows(inputs),
+        "prem_cv": valuation.cash_value_premium(inputs),
+        "rsv_src": valuation.reserve_rows(inputs),
+    }
+    layouts = []
+    for name, rows in tables.items():
+        stored = rows if rows is factors else wh.write(rows.drop("basis_id"), wh.warehouse_db, name)
+        columns = F.array(*[
+            F.struct(F.lit(i).alias("position"), F.lit(c.lower()).alias("column_name"), F.lit(t).alias("column_type"))
+            for i, (c, t) in enumerate(stored.dtypes, start=1)
+        ])
+        count = stored.agg(F.count(F.lit(1)).alias("row_count"))
+        layouts.append(count.select(F.lit(name).alias("table_name"), F.inline(columns), "row_count"))
+    return functools.reduce(DataFrame.unionByName, layouts)
 
 
 def _valued_policies(spark: SparkSession, root: str) -> DataFrame:

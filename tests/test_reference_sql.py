@@ -12,7 +12,7 @@ from pricebook.plans.reference_sql import reference_sql
 
 TABLES = (
     "mort_10_13", "dd_table", "pre_add_exp_ratio", "pricing_basis", "prem_std_real",
-    "claim_info", "policy_benefit", "policy_client", "policy_surrender", "area", "prem_cv_real",
+    "claim_info", "policy_benefit", "policy_client", "policy_surrender", "area", "prem_cv_real", "policy_cover", "events",
 )
 STATEMENTS = reference_sql()
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pricebook.operators import valuation
 from pricebook.plans import valuation_jobs
 from pricebook.plans.pricing import PricingInputs
-from pricebook.schemas import CELL_KEY
+from pricebook.schemas import CELL_KEY, WAREHOUSE_SCHEMAS
+from pricebook.sources.warehouse import Warehouse
 
 
 def _by_cell(df, col):
@@ -67,3 +68,15 @@ def test_lapse_model_holdout_auc(spark, medium, warehouse):
     bounds = scores.agg(F.min("score").alias("lo"), F.max("score").alias("hi"), F.count("*").alias("n")).collect()[0]
     assert 0.0 <= bounds.lo <= bounds.hi <= 1.0
     assert scores.select("pol_no").distinct().count() == bounds.n
+
+
+def test_single_product_warehouse_has_the_declared_layouts(spark, small, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), warehouse_db="insurance_dw")
+    layout = valuation_jobs.warehouse_build(spark, small, wh).collect()
+    for name, schema in WAREHOUSE_SCHEMAS.items():
+        rows = sorted((r for r in layout if r.table_name == name), key=lambda r: r.position)
+        assert [(r.column_name, r.column_type) for r in rows] == [(f.name, f.dataType.simpleString()) for f in schema.fields]
+        assert {r.row_count for r in rows} == {274 if name in ("prem_std", "prem_cv") else 19338}
+        assert spark.table(f"insurance_dw.{name}").columns == schema.fieldNames()
+    ends = spark.table("insurance_dw.rsv_src").where("policy_year = 1").selectExpr("max(abs(rsv2)) start", "min(rsv1) end").first()
+    assert ends.start < 1e-6 < ends.end
