@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm import class_language_model, merge_replay, packing, quality_rules, sharding
+from pricebook.llm import class_language_model, importance_sampling, manifest, merge_replay, packing
+from pricebook.llm import quality_rules, sharding
 from pricebook.llm import personal_data as personal_data_spans
 from pricebook.llm import token_files, toxicity, vector_search
 from pricebook.llm.near_duplicates import near_duplicate_classes
@@ -17,6 +18,7 @@ SHARDS = 40
 PACKED_END = 1
 FILE_END = 2
 TOXIC_SCORE = 0.7
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -127,3 +129,33 @@ def document_probability(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near-duplicates and number of links of every document."""
     return near_duplicate_classes(table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark texts, and the rank of the 5% drawn by it."""
+    with Scratch(spark) as scratch:
+        drawn = importance_sampling.resample(
+            table(spark, folder, "documents"), table(spark, folder, "benchmark"),
+            percent=5, least_words=20, seed=42, scratch=scratch,
+        )
+        return scratch.result(drawn.select("doc_id", "n_features", "weight", "score", "rank"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document by language, checked on a copy in which every seventh key was tampered with."""
+    documents = table(spark, folder, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    with Scratch(spark) as scratch:
+        digests = scratch.store(documents.select(
+            "doc_id", "lang",
+            manifest.row_digest(*[F.col(c) for c in MANIFEST_FIELDS]).alias("leaf"),
+            F.when(tampered & F.col("n_chars").isNotNull(), manifest.row_digest(*[
+                F.col(c) + 1 if c == "n_chars" else F.col(c) for c in MANIFEST_FIELDS
+            ])).alias("changed"),
+        ), "digests")
+        proved = manifest.build_manifest(digests, "lang", "doc_id", scratch)
+        checked = manifest.with_folded_root(proved, F.coalesce("changed", "leaf"))
+        return scratch.result(checked.select(
+            "doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root",
+            (F.col("folded_root") == F.col("root")).alias("verified"),
+        ))
