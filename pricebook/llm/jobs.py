@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm import class_language_model, importance_sampling, manifest, merge_replay, packing
-from pricebook.llm import quality_rules, sharding
+from pricebook.llm import class_language_model, importance_sampling, line_quality, manifest, merge_replay
+from pricebook.llm import packing, quality_rules, sharding
 from pricebook.llm import personal_data as personal_data_spans
 from pricebook.llm import token_files, toxicity, vector_search
 from pricebook.llm.near_duplicates import near_duplicate_classes
@@ -18,6 +18,7 @@ SHARDS = 40
 PACKED_END = 1
 FILE_END = 2
 TOXIC_SCORE = 0.7
+GOOD_SCORE = 0.3
 MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
@@ -141,6 +142,17 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
         return scratch.result(drawn.select("doc_id", "n_features", "weight", "score", "rank"))
 
 
+def document_line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by its lines; a fifth of the keys is held out of training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").select("doc_id", "quality")
+    model = line_quality.train(documents, labels.where(~held_out))
+    return line_quality.score_documents(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )
+
+
 def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Merkle proof of every document by language, checked on a copy in which every seventh key was tampered with."""
     documents = table(spark, folder, "documents")
