@@ -23,7 +23,8 @@ from pricebook.llm.words import coded, slices, texts_of
 # these many characters are left to scoring.
 TRAINING_DOCUMENTS = 2_000
 LONGEST_TRAINING = 20_000
-# Each property of lines is cut into at most this many ranges of equal frequency.
+# Each property of lines is cut into at most this many ranges: half of them of equal frequency over all lines,
+# half over lines that have the property at all, as rare ones tell most.
 RANGES = 12
 ROUNDS, STEPS = 3, 80
 
@@ -116,7 +117,7 @@ class LineModel:
         """Index of each line's weights: its own ranges, then those of its neighbours (0 beyond the text)."""
         width = RANGES + 1
         own = np.stack([
-            np.searchsorted(cut, lines.properties[:, i], "right") + 1 + i * width for i, cut in enumerate(self.cuts)
+            np.searchsorted(cut, lines.properties[:, i]) + 1 + i * width for i, cut in enumerate(self.cuts)
         ], axis=1) if len(lines.sizes) else np.zeros((0, len(self.cuts)), int)
         beyond = np.arange(len(self.cuts)) * width
         before, after = np.roll(own, 1, axis=0), np.roll(own, -1, axis=0)
@@ -175,11 +176,16 @@ class _Climb:
         return self.size * (self.mean / (1 - 0.9**self.n)) / (np.sqrt(self.spread / (1 - 0.99**self.n)) + 1e-8)
 
 
+def _cuts(values: np.ndarray) -> np.ndarray:
+    """Upper ends of a property's ranges but the last."""
+    shares = np.arange(RANGES // 2) / (RANGES // 2)
+    return np.unique([np.quantile(part, shares) for part in (values, values[values > 0]) if len(part)])
+
+
 def fit(texts: pa.Array, quality: np.ndarray) -> LineModel:
     """Train on whole documents with labels 0 and 1."""
     lines = describe_lines(texts)
-    shares = np.linspace(0, 1, RANGES + 1)[1:-1]
-    cuts = [np.unique(np.quantile(column, shares)) for column in lines.properties.T] if len(lines.sizes) else [np.zeros(0)] * len(PROPERTIES)
+    cuts = [_cuts(column) for column in lines.properties.T]
     model = LineModel(cuts, np.zeros(3 * len(cuts) * (RANGES + 1)), np.zeros((2, 2)), usual=float(quality.mean()))
     ranges = model.ranges(lines)
     owner = np.repeat(np.arange(len(quality)), np.diff(lines.offsets))
