@@ -164,10 +164,11 @@ def build_manifest(rows: DataFrame, group: str, key: str, scratch: Scratch, band
     top = Forest(top_leaves, scratch, "top", band)
     nothing = F.lit("")
     of_subroots = top.proofs(top.roots.select("tree", nothing.alias("siblings"), nothing.alias("sides")))
-    root = top.roots.select(F.col("digest").alias("root"), F.lit("").alias("tree"))
+    root = top.roots.first()
     known = scratch.store(
-        subroots.join(of_subroots, "low").join(root, "tree").select(
-            F.col("group_tree").alias("tree"), F.col("digest").alias("subroot"), "root", "siblings", "sides"
+        subroots.join(of_subroots, "low").select(
+            F.col("group_tree").alias("tree"), F.col("digest").alias("subroot"),
+            F.lit(root and root.digest).cast("string").alias("root"), "siblings", "sides",
         ), "proofs_of_subroots",
     )
     proofs = groups.proofs(known.select("tree", "siblings", "sides"))
