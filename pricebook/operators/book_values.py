@@ -17,7 +17,7 @@ from pricebook.operators.portfolio import VALUATION_DATE, in_force_on, unpriceab
 CELL = ("age_buy", "sex", "ppp")
 
 
-def _cell_columns():
+def cell_columns():
     """The cell of a priced row in the types that policies use."""
     return [F.col("age_buy").cast("bigint").alias("age_buy"), "sex", F.col("ppp").cast("int").alias("ppp")]
 
@@ -33,7 +33,7 @@ def value_per_unit(yearly: DataFrame, column: str) -> DataFrame:
 
     this = after(F.col("policy_year"), F.col(column) / F.col("sa").cast("double"))
     values = F.when(F.col("policy_year") == 1, F.array(after(F.lit(0), F.lit(0.0)), this)).otherwise(F.array(this))
-    return bounded_broadcast(yearly.select(*_cell_columns(), F.explode(values).alias("_v")).select(*CELL, "_v.*"))
+    return bounded_broadcast(yearly.select(*cell_columns(), F.explode(values).alias("_v")).select(*CELL, "_v.*"))
 
 
 def sums_assured(covers: DataFrame) -> DataFrame:
@@ -97,10 +97,10 @@ def cash_flows(valued: DataFrame, factors: DataFrame, premiums: DataFrame, day:
     )
     # The policy year after the running one is the first to start after the valuation day.
     groups = groups.withColumn("_first", c("years") + 2)
-    prices = premiums.select(*_cell_columns(), (c("prem") / c("sa").cast("double")).alias("_price"))
+    prices = premiums.select(*cell_columns(), (c("prem") / c("sa").cast("double")).alias("_price"))
     numbers = ("lx", "dx_d", "dx_ci", "ppp_", "expense", "db1", "db2", "db3", "db4", "db5")
     years = factors.select(
-        *_cell_columns(), c("policy_year").cast("int").alias("policy_year"),
+        *cell_columns(), c("policy_year").cast("int").alias("policy_year"),
         *[F.coalesce(c(n).cast("double"), F.lit(0.0)).alias(n) for n in numbers],
     )
     start = years.select(*CELL, c("policy_year").alias("_first"), c("lx").alias("_alive"))

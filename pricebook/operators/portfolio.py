@@ -250,34 +250,31 @@ def client_portfolio(
 ) -> DataFrame:
     """One row per customer: policies held, in force, lapsed, claims, net claims, surrenders.
 
-    Facts are aggregated to one row per user before they meet the client table, so the group
+    Claims and surrenders join their policy by ``pol_no``, which all three are grouped by already. The
+    policies are then aggregated to one row per user before they meet the client table, so the group
     account costs one partial-aggregate row per task rather than a hot join key.
     """
-    owners = policies.select("pol_no", "user_id", "status")
-    held = owners.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("policies"),
-        F.count(F.when(F.col("status") == IN_FORCE, True)).alias("in_force"),
-        F.count(F.when(F.col("status") == LAPSED, True)).alias("lapsed"),
-    )
     per_policy_claims = claims.groupBy("pol_no").agg(
         F.count(F.lit(1)).alias("_claims"), F.sum("claim_mnt").alias("_net")
     )
-    claimed = (
-        per_policy_claims.join(owners.select("pol_no", "user_id"), "pol_no")
-        .groupBy("user_id")
-        .agg(F.sum("_claims").alias("claims"), F.sum("_net").alias("net_claims"))
-    )
-    surrendered = (
-        surrenders.select("pol_no")
-        .join(owners.select("pol_no", "user_id"), "pol_no")
+    per_policy_surrenders = surrenders.groupBy("pol_no").agg(F.count(F.lit(1)).alias("_surrenders"))
+    held = (
+        policies.select("pol_no", "user_id", "status")
+        .join(per_policy_claims, "pol_no", "left")
+        .join(per_policy_surrenders, "pol_no", "left")
         .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("surrenders"))
+        .agg(
+            F.count(F.lit(1)).alias("policies"),
+            F.count(F.when(F.col("status") == IN_FORCE, True)).alias("in_force"),
+            F.count(F.when(F.col("status") == LAPSED, True)).alias("lapsed"),
+            F.sum("_claims").alias("claims"),
+            F.sum("_net").alias("net_claims"),
+            F.sum("_surrenders").alias("surrenders"),
+        )
     )
     return (
         clients.select("user_id")
         .join(held, "user_id", "left")
-        .join(claimed, "user_id", "left")
-        .join(surrendered, "user_id", "left")
         .select(
             "user_id",
             F.coalesce("policies", F.lit(0)).cast("bigint").alias("policies"),

@@ -8,8 +8,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.operators import book, book_values, lapse_model, premium, valuation
+from pricebook.operators import book, book_values, lapse_model, loss_distribution, premium, valuation
 from pricebook.plans.pricing import PricingInputs
+from pricebook.session import checkpointed
 from pricebook.sources.tables import Tables
 from pricebook.sources.warehouse import Warehouse
 
@@ -118,6 +119,14 @@ def book_cash_flow_projection(spark: SparkSession, root: str) -> DataFrame:
     return book_values.cash_flows(_valued_policies(spark, root), factors, prices)
 
 
+def book_loss_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and extreme quantiles of next year's benefit payments of the book in force, in total and per product."""
+    factors = _standard_inputs(spark, root).factor_table()
+    prices = premium.level_premium(premium.present_values(factors), keep=("sa",))
+    classes = loss_distribution.risk_classes(_valued_policies(spark, root), factors, prices)
+    return loss_distribution.loss_distribution(checkpointed(classes))
+
+
 def surrender_values(spark: SparkSession, root: str) -> DataFrame:
     """Cash value due to the customer of each surrendered policy."""
     t = Tables(spark, root)

@@ -107,16 +107,32 @@ def _unescaped(field: Column) -> Column:
     return F.array_join(F.transform(F.split(field, r"\\\\", -1), plain), "\\")
 
 
+def _fields(spark: SparkSession, name: str, path: str) -> tuple[DataFrame, dict[str, tuple[Column, Column]]]:
+    """Lines of a delivered file and, per column of table ``name``, its text and its typed value."""
+    fields = F.split("value", "\t", -1)
+    columns = {}
+    for i, f in enumerate(delivered_schema(name).fields):
+        raw = F.get(fields, F.lit(i))
+        text = F.when(raw != NULL_FIELD, _unescaped(raw))
+        columns[f.name] = (text, text if isinstance(f.dataType, StringType) else text.try_cast(f.dataType))
+    return spark.read.option("lineSep", "\n").text(path), columns
+
+
 def load_delimited(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read a headerless tab-delimited file with the delivered columns of raw table ``name``.
 
     ``\\N`` is NULL, a field that does not parse as its type is NULL, a short row is padded with
     NULLs, extra fields are ignored, quotes are ordinary characters, and empty text stays empty.
     """
-    fields = F.split("value", "\t", -1)
-    columns = []
-    for i, f in enumerate(delivered_schema(name).fields):
-        raw = F.get(fields, F.lit(i))
-        text = F.when(raw != NULL_FIELD, _unescaped(raw))
-        columns.append((text if isinstance(f.dataType, StringType) else text.try_cast(f.dataType)).alias(f.name))
-    return spark.read.option("lineSep", "\n").text(path).select(*columns)
+    lines, columns = _fields(spark, name, path)
+    return lines.select(*[value.alias(column) for column, (_, value) in columns.items()])
+
+
+def unreadable_fields(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """How many fields of each column :func:`load_delimited` turns into NULL because they don't parse."""
+    lines, columns = _fields(spark, name, path)
+    counts = lines.agg(*[
+        F.count_if(text.isNotNull() & value.isNull()).alias(column) for column, (text, value) in columns.items()
+    ])
+    each = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("fields")) for c in columns])
+    return counts.select(F.lit(name).alias("table_name"), F.inline(each))

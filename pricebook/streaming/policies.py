@@ -1,47 +1,33 @@
 """Ingest policy rows as a stream into the cleaned policy table, exactly once across restarts.
 
-Each micro-batch collapses its own rows by ``pol_no`` with the batch merge rule (lapse is
-final, a NULL never overwrites a value) and stores them as its own partition, so the work
-per micro-batch follows the micro-batch, not the table, and a retried micro-batch replaces
-only its own partition. Because the merge rule is associative and idempotent, merging the
-stored micro-batch rows in any grouping gives the cleaned table of all rows; it is
-materialised once the stream is drained.
+Each micro-batch is merged into the table by ``pol_no``, by the same rule as a batch load: lapse is final
+and a NULL never overwrites a value. The merge reads and rewrites only the buckets of the policies that
+the micro-batch names. Applying it again changes nothing, so a micro-batch that is retried after a failure
+does no harm, and the table is complete after every one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricebook.operators import book
+from pricebook.plans.warehouse_jobs import merge_policies
+from pricebook.sources.buckets import BucketedTable
 from pricebook.sources.warehouse import Warehouse
 from pricebook.streaming.common import StreamState, drain, read_stream
 
 OUTPUT_COLUMNS = ("pol_no", "status", "elapse_date", "ppp", "user_id")
 
 
-def policy_batch_handler(state: StreamState):
-    """The ``foreachBatch`` step: collapse the micro-batch by ``pol_no`` into its partition."""
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        collapsed = book.policy_clean(batch)
-        state.tables.write_epoch(collapsed, state.db, "policy_batches", epoch)
-
-    return handle
-
-
-def merged_policies(state: StreamState) -> DataFrame:
-    """The cleaned table: every stored micro-batch merged by ``pol_no``."""
-    batches = state.read("policy_batches").drop("epoch")
-    return book.collapse_policies(book.as_status_rows(batches))
-
-
 def policy_stream_ingest(
     spark: SparkSession, root: str, warehouse: Warehouse | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Drain the policy stream of ``root``, store the cleaned table and return it."""
+    """Drain the policy stream of ``root`` into the cleaned table and return it."""
     state = StreamState(warehouse or Warehouse(spark), "policy_ingest", root)
-    drain(read_stream(spark, root, "policy_benefit", files_per_batch), policy_batch_handler(state), state.checkpoint)
-    if not state.has("policy_batches"):
+    table = BucketedTable(state.tables, "policies", key="pol_no")
+    drain(
+        read_stream(spark, root, "policy_benefit", files_per_batch),
+        lambda batch, _: merge_policies(table, batch), state.checkpoint,
+    )
+    if not table.exists():
         return spark.createDataFrame([], "pol_no string, status string, elapse_date date, ppp int, user_id string")
-    stored = state.tables.write(merged_policies(state), state.db, "policies", fmt="parquet")
-    return stored.select(*OUTPUT_COLUMNS)
+    return table.read().select(*OUTPUT_COLUMNS)

@@ -50,17 +50,19 @@ def test_policy_clean_collapses_snapshots(spark):
     assert got["P4"].ppp is None and got["P4"].buy_ts is None
 
 
-def test_policy_merge_any_split_equals_whole(spark, small):
-    from pricebook.plans.warehouse_jobs import merge_policy_rows
+def test_policy_merge_any_split_equals_whole(spark, small, warehouse):
+    from pricebook.plans.warehouse_jobs import merge_policies
+    from pricebook.sources.buckets import BucketedTable
     from pricebook.sources.tables import read_table
 
+    table = BucketedTable(warehouse, "policy_status", key="pol_no")
+
     raw = read_table(spark, small, "policy_benefit")
     whole = sorted(tuple(r) for r in book.policy_clean(raw).collect())
     parts = raw.randomSplit([1.0, 1.0, 1.0], seed=4)
-    state = None
     for part in reversed(parts):
-        state = merge_policy_rows(state, part).checkpoint()
-    again = merge_policy_rows(state, parts[0])
+        state = merge_policies(table, part)
+    again = merge_policies(table, parts[0])
     assert sorted(tuple(r) for r in state.collect()) == whole
     assert sorted(tuple(r) for r in again.collect()) == whole
 

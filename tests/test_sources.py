@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pricebook.operators.audit import differing_rows
+from pricebook.plans.warehouse_jobs import load_delivery
 from pricebook.schemas import RAW_SCHEMAS
 from pricebook.sources.tables import load_delimited, read_table, write_delimited
 
@@ -46,3 +47,12 @@ def test_text_delivery_round_trip(spark, tmp_path):
     assert loaded.schema == df.schema
     assert differing_rows(df, loaded).first().differing == 0
     assert differing_rows(df, loaded.distinct()).first().differing == len(names)
+
+
+def test_unreadable_fields_of_a_delivery_are_counted(spark, tmp_path, warehouse):
+    # Made-up rows: two ids that are no numbers, one NULL id, one short row.
+    (tmp_path / "area.txt").write_text("x\tP\tC\tD\n1\tP\tC\tD\n\\N\tP\tC\tD\n2 b\tP\n", encoding="utf-8")
+    stored = load_delivery(spark, {"area": str(tmp_path / "area.txt")}, warehouse)["area"]
+    assert stored.count() == 4 and stored.where("id IS NOT NULL").count() == 1
+    problems = spark.table("ods.delivery_problems").collect()
+    assert [tuple(r) for r in problems] == [("area", "id", 2)]
