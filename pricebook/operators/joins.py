@@ -63,6 +63,7 @@ def skew_safe_lookup(
     how: str = "left",
     share: float = 0.001,
     spread: int = 64,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` (one row per ``key``) without sending a hot key to one task.
 
@@ -70,9 +71,10 @@ def skew_safe_lookup(
     salted: their facts spread over ``spread`` salt values by a hash of the whole row, and
     only their dimension rows are copied once per salt. NULL keys, which match nothing, are spread too; all others keep salt 0. One shuffle
     join on (key, salt) then gives the same rows as ``facts.join(dim, key, how)`` for ``how``
-    in ``left`` and ``inner``; the copies add at most ``spread / share`` dimension rows.
+    in ``left`` and ``inner``; the copies add at most ``spread / share`` dimension rows. ``counted`` is a
+    table to find hot keys in, where a raw one costs less to read than computed ``facts``.
     """
-    hot = F.broadcast(hot_keys(facts, key, share).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys(facts if counted is None else counted, key, share).withColumn("_hot", F.lit(True)))
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     salted_facts = (
         facts.join(hot, key, "left")

@@ -53,25 +53,26 @@ def unpriceable_reason(ppp, sex, age_buy):
     )
 
 
-def with_client(policies: DataFrame, clients: DataFrame, *columns: str) -> DataFrame:
+def with_client(policies: DataFrame, clients: DataFrame, *columns: str, counted: DataFrame | None = None) -> DataFrame:
     """Attach client columns to policies by ``user_id``, spreading hot accounts.
 
-    A group account can hold a large share of all policies; its client row is broadcast to
-    the policies instead of shuffling all of them to one task.
+    A group account can hold a large share of all policies; they are spread over several tasks, each with a
+    copy of its client row. Large accounts are found in ``counted``, by default in the policies themselves.
     """
     dim = clients.select("user_id", *columns)
-    return skew_safe_lookup(policies, dim, "user_id", how="left")
+    return skew_safe_lookup(policies, dim, "user_id", how="left", counted=counted)
 
 
 def policy_premiums(
-    policies: DataFrame, clients: DataFrame, premiums: DataFrame, client_columns: tuple[str, ...] = ()
+    policies: DataFrame, clients: DataFrame, premiums: DataFrame, client_columns: tuple[str, ...] = (),
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Every policy with the sex of its user and the annual premium of its pricing cell.
 
     ``premiums`` holds one basis's cells (``age_buy, sex, ppp, prem, sa``); the annual
     premium is scaled from that basis's sum assured to the policy's 10,000. Unpriceable
     policies get a NULL premium. ``client_columns`` names more client columns to attach in
-    the same lookup.
+    the same lookup; ``counted`` is passed on to it.
     """
     # One row per (age_buy, sex, ppp): at most the pricing grid's cells, whatever the input.
     cells = F.broadcast(
@@ -82,7 +83,7 @@ def policy_premiums(
             (F.col("prem") * F.lit(10000.0) / F.col("sa").cast("double")).alias("annual_prem"),
         ).dropDuplicates(["age_buy", "sex", "ppp"])
     )
-    with_sex = with_client(policies, clients, "sex", *client_columns)
+    with_sex = with_client(policies, clients, "sex", *client_columns, counted=counted)
     return with_sex.join(cells, ["age_buy", "sex", "ppp"], "left")
 
 

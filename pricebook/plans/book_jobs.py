@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricebook.operators import book, event_properties, experience, portfolio, sales_levels, sketches, timeline
 from pricebook.operators.audit import STANDARD_BASIS
+from pricebook.operators.premium import level_premium
 from pricebook.plans.pricing import PricingInputs
 from pricebook.sources.tables import Tables
 from pricebook.sources.warehouse import Warehouse
@@ -80,16 +81,15 @@ def _standard_premiums(spark: SparkSession, root: str) -> DataFrame:
     """Level premiums of the standard basis only (274 cells), with its sum assured."""
     inp = PricingInputs.from_folder(spark, root)
     one = inp.with_basis(inp.basis.where(F.col("basis_id") == STANDARD_BASIS))
-    from pricebook.operators.premium import level_premium as solve
-
-    return solve(one.present_values(), keep=("sa",))
+    return level_premium(one.present_values(), keep=("sa",))
 
 
 def _priced_book(spark: SparkSession, root: str, *client_columns: str) -> DataFrame:
     t = _t(spark, root)
     clients = book.client_clean(t.policy_client)
     return portfolio.policy_premiums(
-        book.policy_clean(t.policy_benefit), clients, _standard_premiums(spark, root), client_columns
+        book.policy_clean(t.policy_benefit), clients, _standard_premiums(spark, root), client_columns,
+        counted=t.policy_benefit.select("user_id"),
     )
 
 
