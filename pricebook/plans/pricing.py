@@ -57,14 +57,14 @@ class PricingInputs:
     def by_set(self, partitions: int | None = None) -> "PricingInputs":
         """The same inputs with all cells of a set in one partition, as bucketed tables store them.
 
-        Without a number, partitions hold between a tenth and the whole of the rows that one task should
-        get, so that a few per core even out sets that hash to the same one.
+        Without a number, partitions hold what one task should get at most, or less where that leaves cores
+        idle, but about one set at least.
         """
         if partitions is None:
             rows = self.basis.count() * grid.CELLS_PER_BASIS * grid.YEARS_PER_CELL_ESTIMATE
             full = rows / session.TARGET_ROWS_PER_PARTITION
             cores = self.basis.sparkSession.sparkContext.defaultParallelism
-            partitions = max(1, math.ceil(max(full, min(10 * full, 4 * cores))))
+            partitions = max(1, math.ceil(max(full, min(40 * full, 2 * cores))))
         return replace(self, partitions=partitions, spread=("basis_id",))
 
     # ------------------------------------------------------------- stages
