@@ -26,6 +26,8 @@ CAPACITY = 2048
 # Longest piece that shares a window. A quarter of the capacity keeps the windows even.
 LONGEST_PIECE = CAPACITY // 4
 WINDOWS_PER_GROUP = 128
+# Bits for a piece's index beside its window's total.
+_INDEX_BITS = 32
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, with_ids: bool = False) -> DataFrame:
@@ -81,38 +83,50 @@ def even_windows(sizes: list[int], capacity: int) -> list[list[int]]:
         raise ValueError("a piece is longer than a window")
     count = math.ceil(sum(sizes) / capacity)
     while True:
-        totals, windows = _difference(sizes, count)
-        if totals.max() <= capacity:
-            return [w for w in windows if w]
+        fullest, windows = _difference(sizes, count)
+        if fullest <= capacity:
+            return windows
         count += 1
 
 
-def _difference(sizes: list[int], count: int) -> tuple[np.ndarray, list[list[int]]]:
-    """Karmarkar-Karp differencing over ``count`` windows: their totals and members."""
-    heap = []
-    for i, size in enumerate(sizes):
-        totals = np.zeros(count, np.int64)
-        totals[-1] = size
-        heap.append((-size, i, totals, [[] for _ in range(count - 1)] + [[i]]))
+def _difference(sizes: list[int], count: int) -> tuple[int, list[list[int]]]:
+    """Karmarkar-Karp differencing over ``count`` windows: the fullest total, and the filled windows' members.
+
+    A partition lists its filled windows only, by rising total; each is one number, the total above
+    the index of the window's first piece. A piece alone thus takes one number, however many windows there are.
+    """
+    low = (1 << _INDEX_BITS) - 1
+    heap = [(-size, i, [size << _INDEX_BITS | i]) for i, size in enumerate(sizes)]
     heapq.heapify(heap)
+    joined_to = list(range(len(sizes)))
     tie = len(sizes)
     while len(heap) > 1:
-        _, _, totals, windows = heapq.heappop(heap)
-        _, _, other, members = heapq.heappop(heap)
-        merged = totals + other[::-1]
-        order = np.argsort(merged, kind="stable")
-        joined = [a + b for a, b in zip(windows, reversed(members))]
-        merged = merged[order]
-        heapq.heappush(heap, (int(merged[0] - merged[-1]), tie, merged, [joined[i] for i in order.tolist()]))
+        _, _, windows = heapq.heappop(heap)
+        _, _, others = heapq.heappop(heap)
+        shared = max(len(windows) + len(others) - count, 0)
+        merged = windows[shared:] + others[shared:]
+        for window, other in zip(windows[:shared], reversed(others[:shared])):
+            joined_to[other & low] = window & low
+            merged.append(window + (other & ~low))
+        merged.sort()
+        least = merged[0] >> _INDEX_BITS if len(merged) == count else 0
+        heapq.heappush(heap, (least - (merged[-1] >> _INDEX_BITS), tie, merged))
         tie += 1
-    return heap[0][2], heap[0][3]
+    members: dict[int, list[int]] = {}
+    for piece in range(len(sizes)):
+        first = piece
+        while joined_to[first] != first:
+            joined_to[first] = joined_to[joined_to[first]]
+            first = joined_to[first]
+        members.setdefault(first, []).append(piece)
+    return heap[0][2][-1] >> _INDEX_BITS, list(members.values())
 
 
 def pack(pieces: DataFrame) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, the piece's position in its sequence.
 
-    Groups are drawn by a hash of the piece, so no document or source fills one, and each
-    holds about ``WINDOWS_PER_GROUP`` windows of ids whatever the size of the corpus. The
+    Groups are drawn by a hash of the piece and its row, so no document, source or repeated row fills
+    one, and each holds about ``WINDOWS_PER_GROUP`` windows of ids whatever the size of the corpus. The
     table is read twice (sum of lengths, then packing): pass a stored one.
     """
     total = pieces.agg(F.sum("length")).first()[0] or 0
@@ -135,7 +149,7 @@ def pack(pieces: DataFrame) -> DataFrame:
             "offset", pa.array(offset)
         )
 
-    group = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)).alias("_group")
+    group = F.pmod(F.xxhash64("doc_id", "start", F.monotonically_increasing_id()), F.lit(groups)).alias("_group")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
     return (
         pieces.select("*", group)

@@ -96,6 +96,25 @@ def test_windows_are_near_equal_and_rise_when_one_overflows():
     assert packing.even_windows([], 10) == []
 
 
+def test_equal_and_very_short_pieces_fill_windows():
+    for sizes in ([1] * 50_000, [511] * 2_000, [2048] * 3):
+        windows = packing.even_windows(sizes, 2048)
+        assert sorted(i for window in windows for i in window) == list(range(len(sizes)))
+        totals = [sum(sizes[i] for i in window) for window in windows]
+        assert max(totals) <= 2048 and max(totals) - min(totals) <= max(sizes)
+
+
+def test_repeated_rows_are_spread_over_groups(spark):
+    """20,000 rows of one key and one text, invented for the test."""
+    pieces = spark.range(20_000).selectExpr(
+        "7L AS doc_id", "0L AS start", "400L AS length", "1L AS ids_crc32", "400L AS doc_tokens"
+    )
+    packed = packing.pack(pieces)
+    groups = packed.groupBy((packed.sequence_id / 2**32).cast("int")).count().collect()
+    assert sum(r["count"] for r in groups) == 20_000 and max(r["count"] for r in groups) < 1_000
+    assert packed.groupBy("sequence_id").agg({"length": "sum"}).where("`sum(length)` > 2048").count() == 0
+
+
 def test_merge_replay_equals_the_library(documents, vocabulary_text):
     ranks = vocabulary_text("byte_bpe_multi_50k.tiktoken")
     table = {base64.b64decode(a): int(b) for a, b in map(str.split, ranks.splitlines())}
