@@ -15,8 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Once a Python worker knows more cuts than this, it starts its table anew.
-KNOWN_CUTS = 800_000
+# Once a Python worker's table of known cuts takes more bytes than this, it starts anew.
+KNOWN_BYTES = 64 << 20
+# What a cut takes beside its own characters: its string, its entry in the table and its row.
+_CUT_BYTES = 150
 # Cutting before a blank between white space, or at the end after white space, could change ids.
 _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 _NOT_WHITE = r"[^\s\x0b\x1c-\x1f\x{85}\p{Z}]"
@@ -37,6 +39,7 @@ class CutEncoder:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.known_bytes = 0
         self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
@@ -70,13 +73,14 @@ class CutEncoder:
     def _rows(self, cuts: list[str]) -> np.ndarray:
         """Row of each cut in the table of known ones, which learns the new ones first."""
         known = self.known
-        if len(known) > KNOWN_CUTS:
+        if self.known_bytes > KNOWN_BYTES:
             self._forget()
             known = self.known
         new = [cut for cut in cuts if cut not in known]
         if new:
             order, sizes, ids = self.encode_new(new)
             known.update(zip([new[i] for i in order.tolist()], range(len(self.sizes), len(self.sizes) + len(new))))
+            self.known_bytes += sum(map(len, new)) + _CUT_BYTES * len(new) + ids.nbytes
             self.sizes = np.concatenate((self.sizes, sizes))
             self.ids = np.concatenate((self.ids, ids))
         return np.fromiter(map(known.__getitem__, cuts), np.int64, len(cuts))
