@@ -21,27 +21,46 @@ from pricebook.llm.words import Words, coded, slices, texts_of
 
 # Most labelled documents that training reads, per label; drawn by a hash of their key.
 TRAINING_DOCUMENTS = 12_000
+# Rows of those documents that are read, about; above it, where many rows share a key, some are drawn.
+MOST_ROWS = 4 * TRAINING_DOCUMENTS
 # Most features that the model weighs, and what each must show in the training documents.
 MAX_FEATURES = 20_000
 LEAST_TOXIC = 3
 LEAST_LIFT = 4.0
 OFFENDING = 0.5
+# Lengths of the runs of letters that the model sees in words with and without upper and lower case.
+CASED_RUNS = (6,)
+CASELESS_RUNS = (2, 3, 4)
 
-_SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s|$)|(?=\n)|$)")
+# Full stops after which no blank is needed.
+_STOPS = "[。！？｡।۔؟።]"
+_SENTENCE = re.compile(rf"\S.*?(?:{_STOPS}|[.!?](?=\s|$)|(?=\n)|$)")
 _FOUND = "array<struct<start:int,end:int,score:double>>"
 # Text handled at a time; every sentence and word of it takes part in several arrays.
 TEXT_BYTES = 2 << 20
 
 
 def features(word: str) -> list[str]:
-    """What the model sees of a lower-case word: its first letters, so that inflections share."""
+    """What the model sees of a lower-case word: its first letters, so that inflections share, and runs of letters.
+
+    Runs cover what the first letters leave out, so later parts of compounds are seen too. Where the word has
+    letters without case, as scripts without blanks do, runs are short and start anywhere.
+    """
     letters = "".join(filter(str.isalpha, word))
-    return list(dict.fromkeys(letters[:k] + "*" * (len(letters) > k) for k in (4, 5, 6))) if letters else []
+    if not letters:
+        return []
+    caseless = not letters.isascii() and any(c == c.upper() for c in letters)
+    found = [letters[:k] + "*" * (len(letters) > k) for k in (4, 5, 6)]
+    first, sizes = (0, CASELESS_RUNS) if caseless else (6, CASED_RUNS)
+    for size in sizes:
+        found += ["~" + letters[i : i + size] for i in range(first, len(letters) - size + 1)]
+    return list(dict.fromkeys(found))
 
 
 def sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """Lower-case words of all texts and the first word of every sentence."""
     broken = pc.replace_substring(pc.utf8_lower(pc.utf8_trim_whitespace(texts)), "\n", " . ")
+    broken = pc.replace_substring_regex(broken, _STOPS, " . ")
     words = coded(pc.ascii_split_whitespace(broken))
     ends = np.fromiter((w.endswith((".", "!", "?")) for w in words.vocabulary), bool, len(words.vocabulary))
     opens = np.append(True, ends[words.codes])[: len(words.codes)]
@@ -102,6 +121,8 @@ def train(docs: DataFrame, labels: DataFrame) -> SentenceModel:
         ]
         chosen = scratch.store(drawn[0].union(drawn[1]), "chosen")
         sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        if (rows := sample.count()) > MOST_ROWS:
+            sample = sample.sample(MOST_ROWS / rows, seed=0)
         counts = sample.mapInArrow(_feature_counts, "feature string, clean bigint, toxic bigint")
         clean, toxic = (min(totals[t], TRAINING_DOCUMENTS) for t in (0, 1))
         lift = (F.col("toxic") / toxic) / ((F.col("clean") + 0.5) / clean)
