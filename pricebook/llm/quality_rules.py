@@ -41,9 +41,9 @@ def document_statistics(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) ->
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_lines`` (lines with a
     word), ``n_dup_lines`` (of those, equal to an earlier one) and ``n_repeat_words`` (words in
-    windows of three words that occur twice or more). A null text has no words. Windows are
-    compared by a 64-bit hash whose lowest bits make room for the window's position, so one
-    sort of plain numbers brings equal windows together.
+    windows of three words that occur twice or more). A null text has no words. A 64-bit hash
+    whose lowest bits make room for the window's position brings equal windows together in one
+    sort of plain numbers; where hashes agree, the words themselves are compared.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     trimmed = F.btrim(text, F.lit(BLANKS))
@@ -77,15 +77,25 @@ def document_statistics(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) ->
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
         "_bits",
         "_mask",
+        "_words",
         F.sort_array(F.transform(F.slice("_words", 1, F.greatest(F.col("_n") - 2, F.lit(0))), window)).alias("_windows"),
     )
 
     def repeated(this: Column, at: Column) -> Column:
-        def same(other: Column) -> Column:
+        def agrees(other: Column) -> Column:
             upper = F.call_function("shiftrightunsigned", this.bitwiseXOR(other), F.col("_bits"))
             return F.coalesce(upper == 0, F.lit(False))
 
-        return same(F.get("_windows", at - 1)) | same(F.get("_windows", at + 1))
+        def equal(other: Column) -> Column:
+            own, found = (w.bitwiseAND(F.col("_mask")).cast("int") for w in (this, other))
+            pairs = [F.get("_words", own + k) == F.get("_words", found + k) for k in range(3)]
+            return pairs[0] & pairs[1] & pairs[2]
+
+        def same(step: int) -> Column:
+            near, far = F.get("_windows", at + step), F.get("_windows", at + 2 * step)
+            return agrees(near) & (equal(near) | (agrees(far) & equal(far)))
+
+        return same(-1) | same(1)
 
     starts = F.sort_array(
         F.transform(F.filter("_windows", repeated), lambda found: found.bitwiseAND(F.col("_mask")))
