@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.llm.components import connected_components
+from pricebook.llm.key_filter import bit_of, filled_words, filter_size
 from pricebook.llm.storage import Scratch
 from pricebook.llm.words import slices, split_words, texts_of
 
@@ -35,8 +36,6 @@ MOST_DIFFERING = 43
 PIECE = 2048
 FIRST_DEPTH = 3
 LAST_DEPTH = 8
-# Bits of the filter that tells which texts are worth reading again; 1 MB whatever the corpus.
-FILTER_BITS = 1 << 23
 # Sets compared in one piece, by signature and in full; larger groups are compared block by block.
 BUCKET = 4000
 BLOCK = 1500
@@ -304,24 +303,24 @@ def _roots(count: int, pairs) -> tuple[np.ndarray, np.ndarray]:
     return root, links
 
 
-def _filter_of(keys: DataFrame) -> np.ndarray:
-    """Bits of all hashed keys, 64 to a number: a table of fixed size, however many keys there are."""
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    words = keys.select(F.shiftright(bit, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int")).alias("bits"))
-    found = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    filled = np.zeros(FILTER_BITS // 64, np.int64)
+def _filter_of(keys: DataFrame, size: int) -> np.ndarray:
+    """The filter of all ``doc_id`` in ``keys``, eight bits to a number."""
+    found = filled_words(keys, "doc_id", size).toArrow()
+    filled = np.zeros(size // 64, np.int64)
     filled[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return np.unpackbits(filled.view(np.uint8), bitorder="little").view(bool)
+    return filled.view(np.uint8)
 
 
 def _full_sets(docs: DataFrame, clusters: DataFrame) -> DataFrame:
     """All shingles of the sets in ``clusters``, from texts that are read again but not shuffled."""
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(_filter_of(clusters)))
+    size = filter_size(clusters.count())
+    wanted = docs.sparkSession.sparkContext.broadcast(_filter_of(clusters, size))
 
     def sets(batches):
-        bits = np.unpackbits(wanted.value).view(bool)
         for batch in batches:
-            for rows in slices([batch.filter(pa.array(bits[batch.column("bit").to_numpy()]))]):
+            bit = batch.column("bit").to_numpy()
+            held = (wanted.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+            for rows in slices([batch.filter(pa.array(held))]):
                 found = shingle_sets(texts_of(rows))
                 cuts = np.cumsum([0, *map(len, found)])
                 flat = np.concatenate(found).view(np.int64)
@@ -332,7 +331,7 @@ def _full_sets(docs: DataFrame, clusters: DataFrame) -> DataFrame:
                 )
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    keyed = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit"))
+    keyed = docs.where("doc_id IS NOT NULL").select("doc_id", "text", bit_of("doc_id", size).alias("bit"))
     return keyed.mapInArrow(sets, f"doc_id {key}, digest binary, shingles array<bigint>").join(clusters, ["doc_id", "digest"])
 
 

@@ -42,6 +42,39 @@ def test_toxicity_on_unseen_documents_and_located_sentences(spark, make_document
     assert toxicity.score_documents(docs, silent).where("score > 0.01").count() == 0
 
 
+def test_an_insult_late_in_a_text_without_blanks(spark, make_documents):
+    """Made-up texts of random characters; one invented pair of them marks toxic documents."""
+    characters = [chr(c) for c in range(0x4E00, 0x4E00 + 300)]
+    pairs, labels = [], []
+    for i in range(600):
+        text = [characters[n] for n in np.random.default_rng(i).integers(0, 298, 120)]
+        text[39] = text[99] = "。"
+        if i % 4 == 0:
+            text[70:72] = characters[298:]
+        pairs.append((i, "".join(text)))
+        labels.append((i, int(i % 4 == 0)))
+    known = spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    docs = make_documents(pairs)
+    scored = toxicity.score_documents(docs, toxicity.train(docs, known.where("doc_id < 400"))).where("doc_id >= 400")
+    for row in scored.collect():
+        assert (row.score >= 0.7) == (row.doc_id % 4 == 0)
+        assert [(s.start, s.end) for s in row.offending] == [(40, 100)] * (row.doc_id % 4 == 0)
+
+
+def test_poor_documents_go_without_touching_the_others(spark, make_documents, odd_texts, tmp_path):
+    """Labels mark made-up documents of symbols as poor."""
+    pairs = [(i, " ".join(w + " #|" * (i % 3 == 0) for w in words_of(i, 80))) for i in range(100, 700)]
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i, _ in pairs], "doc_id bigint, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    docs = make_documents([*pairs, pairs[1], (pairs[1][0], pairs[2][1]), *odd_texts])
+    kept = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    expected = [pairs[1], *((i, t) for i, t in pairs if i % 3)]
+    found = sorted((r.doc_id, r.text) for r in kept.where("doc_id >= 100").collect())
+    assert found == sorted(expected)
+    assert kept.where("doc_id < 4").count() == 0
+
+
 def test_near_duplicates_equal_brute_force(make_documents, odd_texts):
     pairs = list(odd_texts)
     for group in range(60):
