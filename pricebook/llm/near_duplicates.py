@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pricebook.llm.components import connected_components
 from pricebook.llm.key_filter import bit_of, filled_words, filter_size
 from pricebook.llm.storage import Scratch
-from pricebook.llm.words import slices, split_words, texts_of
+from pricebook.llm.words import release_memory, slices, split_words, texts_of
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -273,6 +273,8 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             held.append(batch)
     if held:
         yield pa.Table.from_batches(held)
+    held = []
+    release_memory()
 
 
 def _similar(sizes, values, offsets, blocks):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,11 +27,17 @@ class Words:
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
+def release_memory() -> None:
+    """Give memory that Arrow and the C library keep for later back, as the Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, cut so that each piece holds about ``size`` bytes of text.
 
-    A longer text gets a piece of its own; no text is cut. At the end, memory that Arrow keeps
-    for later goes back to the machine, as the Python worker outlives its task.
+    A longer text gets a piece of its own; no text is cut. At the end, unused memory is released.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -40,7 +47,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> pa.Array:
