@@ -115,3 +115,9 @@ def test_unknown_cell_traces_nothing_and_cells_are_unique(spark, medium):
     assert pricing_jobs.cell_trace(spark, medium, basis_id=10**9).count() == 0
     cells = pricing_jobs.eligible_cells(spark, medium)
     assert cells.count() == cells.select("basis_id", "age_buy", "sex", "ppp").distinct().count()
+
+
+def test_annuities_are_summed_once_for_all_payment_terms(spark, small):
+    plan = PricingInputs.from_folder(spark, small).factor_table()._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line.split("], [")[1] for line in plan.splitlines() if "Window [" in line]
+    assert windows and not any("ppp#" in keys for keys in windows)
