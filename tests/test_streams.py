@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from pricebook.operators import book
 from pricebook.plans.pricing import PricingInputs
+from pricebook.session import checkpointed
 from pricebook.sources.tables import read_table
+from pricebook.sources.warehouse import Warehouse
 from pricebook.streaming.alerts import frequent_claim_alerts
 from pricebook.streaming.bases import basis_stream_pricing
 from pricebook.streaming.claims import claim_stream_daily_totals, daily_totals
@@ -31,6 +33,13 @@ def split_into_files(spark, source, name, target, parts):
     return folder
 
 
+def test_basis_stream_stores_factors_once(spark, small, warehouse, monkeypatch):
+    held = []
+    monkeypatch.setattr(Warehouse, "materialize", lambda wh, df: held.append(df.columns) or checkpointed(df))
+    assert basis_stream_pricing(spark, small, warehouse).count() == 274
+    assert held and not any("policy_year" in columns for columns in held)
+
+
 def test_claim_stream_restarts_without_double_counting(spark, medium, tmp_path, warehouse):
     src = str(tmp_path / "src")
     split_into_files(spark, medium, "claim_info", src, 3)
