@@ -40,6 +40,9 @@ def approx_quantiles(df: DataFrame, group: str, value: str, qs=(0.5, 0.9, 0.99))
     )
 
 
+# Keys that a task counts before it drops the rarest.
+COUNTED_KEYS = 200_000
+
 _SUMMARY = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -51,26 +54,42 @@ _SUMMARY = T.StructType(
 )
 
 
-def _partition_summary(capacity: int):
-    """Per-task summary: the ``capacity`` most frequent keys with exact counts.
+def merged_counts(parts: list[pd.Series], limit: int) -> tuple[pd.Series, int]:
+    """Sum of key counts, cut to ``limit`` keys at most, and the number taken off every count to cut it.
+
+    The largest count beyond the limit is taken off all keys, so each cut uses up ``limit + 1`` times its
+    amount of rows, and all cuts together stay below a ``limit``-th of the rows.
+    """
+    counts = pd.concat(parts).groupby(level=0, sort=False).sum()
+    if len(counts) <= limit:
+        return counts, 0
+    cut = int(counts.nlargest(limit + 1).iloc[-1])
+    return counts[counts > cut] - cut, cut
+
+
+def _partition_summary(capacity: int, limit: int = COUNTED_KEYS):
+    """Per-task summary: the ``capacity`` most frequent keys with counts, exact for up to ``limit`` keys.
 
-    Also emits one total row carrying the task's row count and ``floor``, the largest count
-    among keys left out (a bound on any omitted key's count in this task).
+    With more keys, counts are upper bounds. Also emits one total row carrying the task's row count and
+    ``floor``, a bound on any omitted key's count in this task. Time grows with the task's rows alone.
     """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
+        parts: list[pd.Series] = []
+        rows = waiting = dropped = 0
         for batch in batches:
             keys = batch["key"].dropna()
             rows += len(keys)
-            vc = keys.value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or rows == 0:
+            parts.append(keys.value_counts())
+            waiting += len(parts[-1])
+            if waiting > limit:
+                counts, cut = merged_counts(parts, limit)
+                parts, waiting, dropped = [counts], 0, dropped + cut
+        if rows == 0:
             return
-        counts = counts.astype("int64").sort_values(ascending=False)
+        counts = merged_counts(parts, limit + waiting)[0].sort_values(ascending=False) + dropped
         kept = counts.iloc[:capacity]
-        floor = int(counts.iloc[capacity]) if len(counts) > capacity else 0
+        floor = int(counts.iloc[capacity]) if len(counts) > capacity else dropped
         yield pd.DataFrame(
             {
                 "key": list(kept.index.astype(str)) + [None],
@@ -87,8 +106,8 @@ def _partition_summary(capacity: int):
 def heavy_hitters(df: DataFrame, key: str, share: float = 0.001) -> DataFrame:
     """Keys holding more than ``share`` of the non-NULL rows, with an upper-bound count.
 
-    Each task keeps its ``2 / share`` most frequent keys exactly and remembers the largest
-    count it dropped. A key's estimate adds its kept counts and, for every task that dropped
+    Each task keeps its ``2 / share`` most frequent keys and remembers a bound on the counts
+    it dropped. A key's estimate adds its kept counts and, for every task that dropped
     it, that task's bound; it is never below the true count and exceeds it by at most
     ``share / 2`` of all rows. Every key above ``share`` is reported; a reported key holds at
     least ``share / 2`` of the rows. Only the bounded summaries are shuffled.

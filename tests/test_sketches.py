@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from pricebook.operators import sketches
@@ -35,6 +36,20 @@ def test_heavy_hitters_with_one_key_holding_a_third(spark):
     assert set(got) == {"hot"} and 20000 <= got["hot"] <= 20060
 
 
+def test_a_task_with_many_keys_keeps_few_and_bounded_counts():
+    """Made-up keys: 300 frequent ones among rare ones that never come back."""
+    keys = [f"f{i % 300}" if i % 2 else f"rare{i}" for i in range(60_000)]
+    batches = (pd.DataFrame({"key": keys[i:i + 1000]}) for i in range(0, len(keys), 1000))
+    summary = pd.concat(sketches._partition_summary(capacity=400, limit=2000)(batches))
+    counts = Counter(keys)
+    kept = summary[~summary["is_total"]]
+    floor = summary["floor"].max()
+    assert len(kept) <= 400 and floor <= len(keys) / 400
+    assert all(counts[k] <= n <= counts[k] + floor for k, n in zip(kept["key"], kept["count"]))
+    assert {k for k, n in counts.items() if n > floor} <= set(kept["key"])
+    assert sketches.merged_counts([pd.Series({"a": 5, "b": 2}), pd.Series({"b": 1, "c": 1})], 1)[1] == 3
+
+
 def test_quantiles_rank_within_one_percent(spark, medium):
     got = {r.claim_item: r for r in book_jobs.claim_amount_quantiles(spark, medium).collect()}
     from pricebook.operators.book import claim_clean
