@@ -9,6 +9,7 @@ to a file sink, which with the checkpoint writes each of them exactly once.
 
 from __future__ import annotations
 
+import datetime
 import os
 from collections.abc import Iterator
 
@@ -24,7 +25,7 @@ from pricebook.streaming.common import StreamState, read_stream
 CLAIMS = 3
 DAYS = 30
 ALERT = "user_id string, first_date date, last_date date"
-EPOCH = pd.Timestamp("1970-01-01")
+EPOCH = datetime.date(1970, 1, 1)
 
 
 def raising_claims(claims: pd.DataFrame) -> pd.DataFrame:
@@ -44,18 +45,18 @@ def _reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     alerted, claims, days = state.get if state.exists else (False, [], [])
-    held = pd.DataFrame({"user_id": key[0], "claim": list(claims), "day": list(days)}).astype({"day": "int64"})
+    # Most customers have a few claims: plain lists take a fraction of the time that tables would.
+    held = dict(zip(claims, days))
     for batch in batches:
         if not alerted:
-            held = raising_claims(pd.concat([held, batch[held.columns]], ignore_index=True))
-            span = held["day"].iloc[[0, -1]].tolist()
-            # With an alert, exactly its claims are left.
-            alerted = len(held) == CLAIMS and span[1] - span[0] <= DAYS
-            if alerted:
-                first, last = ((EPOCH + pd.Timedelta(days=int(day))).date() for day in span)
+            held.update(zip(batch["claim"].tolist(), batch["day"].tolist()))
+            ordered = sorted(held.values())
+            span = next(((a, b) for a, b in zip(ordered, ordered[CLAIMS - 1:]) if b - a <= DAYS), None)
+            if span:
+                alerted, held = True, {}
+                first, last = (EPOCH + datetime.timedelta(days=day) for day in span)
                 yield pd.DataFrame({"user_id": [key[0]], "first_date": [first], "last_date": [last]})
-                held = held.iloc[:0]
-    state.update((alerted, held["claim"].tolist(), [int(day) for day in held["day"]]))
+    state.update((alerted, list(held), list(held.values())))
 
 
 def frequent_claim_alerts(

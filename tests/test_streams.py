@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import time
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from pricebook.operators import book
@@ -11,7 +14,7 @@ from pricebook.plans.pricing import PricingInputs
 from pricebook.session import checkpointed
 from pricebook.sources.tables import read_table
 from pricebook.sources.warehouse import Warehouse
-from pricebook.streaming.alerts import frequent_claim_alerts
+from pricebook.streaming.alerts import _update, frequent_claim_alerts
 from pricebook.streaming.bases import basis_stream_pricing
 from pricebook.streaming.claims import claim_stream_daily_totals, daily_totals
 from pricebook.streaming.policies import policy_stream_ingest
@@ -119,3 +122,15 @@ def test_claim_alerts_name_the_customers_of_a_batch_run(spark, medium, tmp_path,
     expect = {u for u, d in days.items() if any((b - a).days <= 30 for a, b in zip(sorted(d), sorted(d)[2:]))}
     got = frequent_claim_alerts(spark, src, warehouse, files_per_batch=1).collect()
     assert len(got) == len(expect) and {r.user_id for r in got} == expect
+
+
+def test_customers_with_few_claims_are_updated_quickly():
+    """Made-up claims of 5000 customers, two months apart."""
+    kept = []
+    state = SimpleNamespace(exists=True, get=(False, ["old"], [0]), update=kept.append)
+    batch = pd.DataFrame({"user_id": ["u", "u"], "claim": ["a", "b"], "day": [60, 120]})
+    start = time.process_time()
+    for _ in range(5000):
+        assert list(_update(("u",), iter([batch]), state)) == []
+    assert time.process_time() - start < 3
+    assert kept[0] == (False, ["old", "a", "b"], [0, 60, 120])
