@@ -77,6 +77,14 @@ def test_restart_after_a_stop_and_with_other_inputs(spark, small, medium, wareho
     assert rows(restarted.factors.read()) == rows(uninterrupted.factors.read())
 
 
+def test_restart_puts_priced_buckets_in_force_without_copying_them(spark, medium, warehouse):
+    warehouse_jobs.pricing_restart(spark, medium, warehouse, stop_after=1, sets_per_chunk=4)
+    committed = warehouse.current("dw", "pricing_progress")["folders"]
+    warehouse_jobs.pricing_restart(spark, medium, warehouse, sets_per_chunk=4)
+    stored = warehouse.current("dw", "prem_src")["folders"]
+    assert committed and committed.items() <= stored.items() and len(stored) > len(committed)
+
+
 def test_premium_upsert_replaces_only_batch_bases(spark, medium, warehouse):
     basis = read_table(spark, medium, "pricing_basis")
     stored = rows(warehouse_jobs.pricing_run(spark, medium, warehouse))
