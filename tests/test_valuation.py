@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from pricebook.operators import valuation
+from pricebook import session
+from pricebook.operators import lapse_model, valuation
 from pricebook.plans import valuation_jobs
 from pricebook.plans.pricing import PricingInputs
 from pricebook.schemas import CELL_KEY, WAREHOUSE_SCHEMAS
@@ -70,6 +71,14 @@ def test_lapse_model_holdout_auc(spark, medium, warehouse):
     assert scores.select("pol_no").distinct().count() == bounds.n
 
 
+def test_lapse_training_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "TARGET_ROWS_PER_PARTITION", 100)
+    policies = spark.range(0, 5000, 1, 1).select(F.col("id").cast("string").alias("pol_no"), (F.col("id") % 5 == 0).alias("holdout"))
+    tasks = lapse_model.training_rows(policies).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 4000
+    assert max(r["count"] for r in tasks) < 200
+
+
 def test_single_product_warehouse_has_the_declared_layouts(spark, small, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"), warehouse_db="insurance_dw")
     layout = valuation_jobs.warehouse_build(spark, small, wh).collect()
